@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import publish, reports
+from cadenza.plans import catalog, customers, publish, reports, timeseries
 from cadenza.session import output_root
 from cadenza.sources import Star
 
@@ -140,3 +140,144 @@ def customer_key_lookup(spark: SparkSession, root: str) -> DataFrame:
 def publish_report_views(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = out_root or output_root(spark, "report_views")
     return publish.publish_report_views(spark, Star(spark, root), out)
+
+
+# Revenue over time.
+
+def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.monthly_revenue(Star(spark, root))
+
+
+def monthly_revenue_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.monthly_revenue_by_genre(Star(spark, root))
+
+
+def yearly_revenue_by_customer_country(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.yearly_revenue_by_customer_country(Star(spark, root))
+
+
+def quarterly_revenue_by_billing_country(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.quarterly_revenue_by_billing_country(Star(spark, root))
+
+
+def daily_running_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.daily_running_revenue(Star(spark, root))
+
+
+def genre_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.genre_year_over_year(Star(spark, root))
+
+
+def weekday_sales_pattern(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.weekday_sales_pattern(Star(spark, root))
+
+
+def refunds_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.refunds_by_month(Star(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.late_arrival_report(Star(spark, root))
+
+
+# Catalogue.
+
+def sales_by_album(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.sales_by_album(Star(spark, root))
+
+
+def media_type_sales(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.media_type_sales(Star(spark, root))
+
+
+def price_point_sales(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.price_point_sales(Star(spark, root))
+
+
+def tracks_never_sold(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.tracks_never_sold(Star(spark, root))
+
+
+def genre_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.genre_revenue_share(Star(spark, root))
+
+
+def artist_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.artist_revenue_concentration(Star(spark, root))
+
+
+def top_artists_per_genre(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return catalog.top_artists_per_genre(Star(spark, root), k)
+
+
+def top_tracks_per_year(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return catalog.top_tracks_per_year(Star(spark, root), k)
+
+
+# Customers.
+
+AS_OF = "2013-12-31"
+
+
+def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_lifetime_summary(Star(spark, root))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    return customers.customer_rfm_scores(Star(spark, root), as_of)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_cohort_retention(Star(spark, root))
+
+
+def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.new_vs_returning_customers(Star(spark, root))
+
+
+def cross_border_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return customers.cross_border_invoices(Star(spark, root))
+
+
+def customers_without_sales(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customers_without_sales(Star(spark, root))
+
+
+def dormant_customers(spark: SparkSession, root: str, as_of: str | dt.date = AS_OF, days: int = 365) -> DataFrame:
+    return customers.dormant_customers(Star(spark, root), as_of, days)
+
+
+def customer_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_genre_affinity(Star(spark, root))
+
+
+def customer_country_changes(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_country_changes(Star(spark, root).customer)
+
+
+def current_customer_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return customers.current_customer_snapshot(Star(spark, root).customer)
+
+
+def sales_by_current_customer_country(spark: SparkSession, root: str) -> DataFrame:
+    return customers.sales_by_current_customer_country(Star(spark, root))
+
+
+def customer_yearly_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_yearly_pivot(Star(spark, root))
+
+
+def customer_version_date_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_version_date_mismatch(Star(spark, root))
+
+
+def top_customers_per_country(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return customers.top_customers_per_country(Star(spark, root), k)
+
+
+def customer_revenue_deciles(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_revenue_deciles(Star(spark, root))
+
+
+def customer_billing_country_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_billing_country_matrix(Star(spark, root))

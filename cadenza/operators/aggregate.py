@@ -122,21 +122,23 @@ def aggregate_star(
         finals.append(F.count_distinct(distinct).alias(distinct_name or distinct))
 
     if not late:
-        partial_free = [
-            m.partial.alias(m.name) for m in measures
-        ]
-        out = rows.groupBy(*by).agg(*(finals + partial_free)) if (finals or partial_free) else rows.select(*by).distinct()
-        return out
+        direct = [m.partial.alias(m.name) for m in measures]
+        if not (finals or direct):
+            return rows.select(*by).distinct()
+        return rows.groupBy(*by).agg(*(finals + direct))
 
     late_attrs: set[str] = set()
     for d in late:
         late_attrs.update(_names(d.columns, d.df))
     grain = [c for c in by if c not in late_attrs]
     grain += [d.key for d in late if d.key not in grain]
-    if distinct is not None and distinct not in grain:
+    if distinct is not None and distinct not in grain and distinct not in late_attrs:
         grain.append(distinct)
 
-    partial = rows.groupBy(*grain).agg(*[m.partial.alias(m.name) for m in measures]) if measures else rows.select(*grain).distinct()
+    if measures:
+        partial = rows.groupBy(*grain).agg(*[m.partial.alias(m.name) for m in measures])
+    else:
+        partial = rows.select(*grain).distinct()
     for d in late:
         partial = partial.join(d.projected(), d.key, "inner")
 
