@@ -13,8 +13,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from cadenza.plans import catalog, customers, publish, reports, timeseries
+from cadenza.functions.money import AMOUNT
+from cadenza.plans import approximate, catalog, customers, invoices, publish, quality, reports, timeseries
+from cadenza.schema import FACT_SALES
 from cadenza.session import output_root
 from cadenza.sources import Star
 
@@ -281,3 +285,89 @@ def customer_revenue_deciles(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_billing_country_matrix(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_billing_country_matrix(Star(spark, root))
+
+
+# Data quality and the clean fact.
+
+def star_input_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.star_input_check(Star(spark, root))
+
+
+def unmatched_fact_rows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the quarantine table of fact rows the reports' inner joins drop; return it."""
+    path = f"{out_root or output_root(spark, 'quarantine')}/unmatched_fact_rows"
+    quality.unmatched_fact_rows(Star(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def duplicate_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_fact_rows(Star(spark, root).fact)
+
+
+def redelivered_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.redelivered_invoice_lines(Star(spark, root).fact)
+
+
+def deduplicated_fact(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the clean one-row-per-line fact, keyed by InvoiceLineId; return the written table."""
+    path = f"{out_root or output_root(spark, 'clean')}/fact_sales"
+    quality.write_keyed_table(quality.latest_deliveries(Star(spark, root).fact), path, "InvoiceLineId")
+    return spark.read.schema(FACT_SALES).parquet(path)
+
+
+def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.report_reconciliation(Star(spark, root))
+
+
+def invoice_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invoice_consistency_check(Star(spark, root).fact)
+
+
+def attribute_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.attribute_spelling_variants(Star(spark, root))
+
+
+def fact_export_by_year(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the fact partitioned by sale Year (NULL in its own partition); rows and revenue per Year."""
+    path = f"{out_root or output_root(spark, 'export')}/fact_sales_by_year"
+    quality.with_sale_year(Star(spark, root)).write.mode("overwrite").partitionBy("Year").parquet(path)
+    written = spark.read.schema(StructType([*FACT_SALES.fields, StructField("Year", IntegerType())])).parquet(path)
+    return written.groupBy("Year").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("LineTotal").cast(AMOUNT).alias("amount")
+    )
+
+
+# Invoices and the cube.
+
+def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
+    return invoices.invoice_totals(Star(spark, root).fact)
+
+
+def invoice_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return invoices.invoice_size_distribution(Star(spark, root).fact)
+
+
+def average_invoice_value_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return invoices.average_invoice_value_by_country(Star(spark, root))
+
+
+def sales_cube_genre_country_year(spark: SparkSession, root: str) -> DataFrame:
+    return invoices.sales_cube_genre_country_year(Star(spark, root))
+
+
+# Approximate answers.
+
+def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_customers_by_country(Star(spark, root))
+
+
+def approx_distinct_invoices_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_invoices_by_genre(Star(spark, root))
+
+
+def approx_invoice_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_invoice_value_quantiles(Star(spark, root))
+
+
+def approx_top_tracks(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    return approximate.approx_top_tracks(Star(spark, root).fact, k)

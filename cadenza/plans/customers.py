@@ -377,8 +377,8 @@ GROUP BY InvoiceId, customer_country, billing_country
 
 CUSTOMERS_WITHOUT_SALES_SQL = """
 SELECT CustomerId, CAST(COUNT(*) AS BIGINT) AS versions,
-       arg_max(CustomerKey, (ValidFrom, CustomerKey)) AS latest_key,
-       arg_max(Country, (ValidFrom, CustomerKey)) AS Country
+       arg_max_null(CustomerKey, (ValidFrom, CustomerKey)) AS latest_key,
+       arg_max_null(Country, (ValidFrom, CustomerKey)) AS Country
 FROM dim_customer c
 WHERE CustomerId NOT IN (SELECT c2.CustomerId FROM dim_customer c2 JOIN fact_sales f ON f.CustomerKey = c2.CustomerKey)
 GROUP BY CustomerId
@@ -405,8 +405,8 @@ CUSTOMER_COUNTRY_CHANGES_SQL = """
 SELECT * FROM (
   SELECT CustomerId, CAST(COUNT(*) AS BIGINT) AS versions,
          CAST(COUNT(DISTINCT Country) + MAX(CASE WHEN Country IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS countries,
-         arg_min(Country, (ValidFrom, CustomerKey)) AS first_country,
-         arg_max(Country, (ValidFrom, CustomerKey)) AS last_country
+         arg_min_null(Country, (ValidFrom, CustomerKey)) AS first_country,
+         arg_max_null(Country, (ValidFrom, CustomerKey)) AS last_country
   FROM dim_customer GROUP BY CustomerId)
 WHERE countries >= 2
 """
