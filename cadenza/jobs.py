@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cadenza.functions.money import AMOUNT
-from cadenza.plans import approximate, catalog, customers, invoices, publish, quality, reports, timeseries
+from cadenza.plans import approximate, basket, catalog, customers, invoices, publish, quality, reports, timeseries
 from cadenza.schema import FACT_SALES
 from cadenza.session import output_root
 from cadenza.sources import Star
@@ -371,3 +371,17 @@ def approx_invoice_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_tracks(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return approximate.approx_top_tracks(Star(spark, root).fact, k)
+
+
+# Market baskets.
+
+def artist_co_purchase_pairs(spark: SparkSession, root: str, min_invoices: int = 3) -> DataFrame:
+    return basket.artist_co_purchase_pairs(Star(spark, root), min_invoices)
+
+
+def artist_communities(spark: SparkSession, root: str, min_invoices: int = 3) -> DataFrame:
+    return basket.artist_communities(Star(spark, root), min_invoices)
+
+
+def frequent_genre_sets(spark: SparkSession, root: str, min_support: float = 0.01) -> DataFrame:
+    return basket.frequent_genre_sets(Star(spark, root), min_support)
