@@ -11,16 +11,19 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cadenza.functions.money import AMOUNT
-from cadenza.plans import approximate, basket, catalog, customers, invoices, publish, quality, reports, timeseries
+from cadenza.plans import approximate, basket, catalog, customers, invoices, merges, publish, quality, reports, timeseries
 from cadenza.schema import FACT_SALES
 from cadenza.session import output_root
 from cadenza.sources import Star
+from cadenza.sources.star import table_path
+from cadenza.streaming import fact_stream
 
 #: Example period of the reports' date filters: 2009-01-01 to 2010-12-31.
 PERIOD_START = "2009-01-01"
@@ -385,3 +388,65 @@ def artist_communities(spark: SparkSession, root: str, min_invoices: int = 3) ->
 
 def frequent_genre_sets(spark: SparkSession, root: str, min_support: float = 0.01) -> DataFrame:
     return basket.frequent_genre_sets(Star(spark, root), min_support)
+
+
+# Repeated merges and streams.  State lives under one folder per job and
+# source, so a repeated call resumes where the last one stopped.
+
+def _state_dir(spark: SparkSession, job: str, root: str, out_root: str | None) -> str:
+    if out_root:
+        return out_root.rstrip("/")
+    return f"{output_root(spark, job)}/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+
+
+def incremental_fact_merge(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """One merge run of newly loaded fact rows into the clean fact; returns the clean fact."""
+    target = _state_dir(spark, "incremental_fact_merge", root, out_root)
+    return merges.merge_new_deliveries(spark, Star(spark, root).fact, target)
+
+
+def _fact_stream(spark: SparkSession, root: str):
+    return fact_stream.read_fact_stream(spark, table_path(root, "fact_sales"))
+
+
+def streaming_fact_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Stream the fact into the clean one-row-per-line table; return the table."""
+    state = _state_dir(spark, "streaming_fact_ingest", root, out_root)
+    Star(spark, root).fact  # checks the declared schema before streaming
+    query = fact_stream.ingest_clean_fact(_fact_stream(spark, root), f"{state}/table", f"{state}/checkpoint")
+    query.awaitTermination()
+    return fact_stream.clean_fact_log(spark, f"{state}/table").table()
+
+
+def streaming_genre_totals(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    state = _state_dir(spark, "streaming_genre_totals", root, out_root)
+    query = fact_stream.genre_totals(_fact_stream(spark, root), Star(spark, root).track)
+    log = fact_stream.run_aggregate(query, f"{state}/table", f"{state}/checkpoint", fact_stream.GENRE_TOTALS, ["GenreName"])
+    return fact_stream.resolved(log)
+
+
+def streaming_hourly_load_revenue(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    state = _state_dir(spark, "streaming_hourly_load_revenue", root, out_root)
+    query = fact_stream.hourly_load_revenue(_fact_stream(spark, root))
+    log = fact_stream.run_aggregate(query, f"{state}/table", f"{state}/checkpoint", fact_stream.HOURLY, ["window_start"])
+    return fact_stream.resolved(log)
+
+
+def streaming_customer_running_totals(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    state = _state_dir(spark, "streaming_customer_running_totals", root, out_root)
+    query = fact_stream.customer_invoice_totals(_fact_stream(spark, root))
+    log = fact_stream.run_aggregate(
+        query, f"{state}/table", f"{state}/checkpoint", fact_stream.CUSTOMER_INVOICES, ["CustomerKey", "InvoiceId"]
+    )
+    return fact_stream.roll_up_customers(fact_stream.resolved(log))
+
+
+def streaming_daily_sales_late_cutoff(
+    spark: SparkSession, root: str, allowed_lateness: str = "7 days", out_root: str | None = None
+) -> DataFrame:
+    state = _state_dir(spark, "streaming_daily_sales_late_cutoff", root, out_root)
+    query = fact_stream.daily_sales_with_cutoff(_fact_stream(spark, root), Star(spark, root).date, allowed_lateness)
+    log = fact_stream.run_aggregate(
+        query, f"{state}/table", f"{state}/checkpoint", fact_stream.DAILY, ["window_start"], mode="append"
+    )
+    return fact_stream.resolved(log).select(F.to_date("window_start").alias("Date"), "lines", "amount")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.money import AMOUNT, cents
 from cadenza.functions.text import fold_text
 from cadenza.operators.joins import broadcast_if_small, unmatched_keys
+from cadenza.operators.upsert_log import resolve_latest
 from cadenza.plans import reports
 from cadenza.schema import DIMENSION_KEYS, FACT_SALES
 from cadenza.sources import Star
@@ -154,9 +155,7 @@ def latest_deliveries(fact: DataFrame) -> DataFrame:
     ``max`` over a struct, a mergeable aggregate, so each task forwards one
     candidate per line and no line's deliveries are gathered in one place.
     """
-    ranked = F.struct(*DELIVERY_PRECEDENCE, "InvoiceLineId")
-    best = fact.groupBy("InvoiceLineId").agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in FACT_COLUMNS])
+    return resolve_latest(fact.select(*FACT_COLUMNS), ["InvoiceLineId"], DELIVERY_PRECEDENCE)
 
 
 def write_keyed_table(df: DataFrame, path: str, key: str) -> None:

@@ -222,3 +222,21 @@ SELECT CAST(f.LoadedAt AS DATE) AS load_date, CAST(COUNT(*) AS BIGINT) AS lines,
 FROM fact_sales f LEFT JOIN dim_date d ON d.DateKey = f.DateKey
 GROUP BY CAST(f.LoadedAt AS DATE)
 """
+
+HOURLY_LOAD_REVENUE_SQL = """
+SELECT date_trunc('hour', LoadedAt) AS window_start, date_trunc('hour', LoadedAt) + INTERVAL 1 HOUR AS window_end,
+       CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(LineTotal) AS DECIMAL(28,4)) AS amount
+FROM fact_sales GROUP BY 1, 2
+"""
+
+GENRE_TOTALS_SQL = """
+SELECT t.GenreName, CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(f.Quantity) AS BIGINT) AS units,
+       CAST(SUM(f.LineTotal) AS DECIMAL(28,4)) AS amount
+FROM fact_sales f JOIN dim_track t ON t.TrackKey = f.TrackKey GROUP BY t.GenreName
+"""
+
+CUSTOMER_RUNNING_TOTALS_SQL = """
+SELECT CustomerKey, CAST(COUNT(DISTINCT InvoiceId) AS BIGINT) AS invoices, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(SUM(LineTotal) AS DECIMAL(28,4)) AS amount, MAX(LoadedAt) AS last_loaded
+FROM fact_sales GROUP BY CustomerKey
+"""

@@ -119,4 +119,13 @@ ORACLE_CASES = {
     ),
     "artist_co_purchase_pairs": (jobs.artist_co_purchase_pairs, basket.ARTIST_CO_PURCHASE_PAIRS_SQL, False),
     "artist_communities": (jobs.artist_communities, basket.ARTIST_COMMUNITIES_SQL, False),
+    "incremental_fact_merge": (jobs.incremental_fact_merge, quality.DEDUPLICATED_FACT_SQL, False),
+    "streaming_fact_ingest": (jobs.streaming_fact_ingest, quality.DEDUPLICATED_FACT_SQL, False),
+    "streaming_genre_totals": (jobs.streaming_genre_totals, timeseries.GENRE_TOTALS_SQL, False),
+    "streaming_hourly_load_revenue": (jobs.streaming_hourly_load_revenue, timeseries.HOURLY_LOAD_REVENUE_SQL, False),
+    "streaming_customer_running_totals": (
+        jobs.streaming_customer_running_totals,
+        timeseries.CUSTOMER_RUNNING_TOTALS_SQL,
+        False,
+    ),
 }
