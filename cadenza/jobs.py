@@ -18,7 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cadenza.functions.money import AMOUNT
-from cadenza.plans import approximate, basket, catalog, customers, invoices, merges, publish, quality, reports, timeseries
+from cadenza.plans import (
+    approximate,
+    basket,
+    catalog,
+    customers,
+    invoices,
+    merges,
+    models,
+    publish,
+    quality,
+    reports,
+    timeseries,
+)
 from cadenza.schema import FACT_SALES
 from cadenza.session import output_root
 from cadenza.sources import Star
@@ -450,3 +462,21 @@ def streaming_daily_sales_late_cutoff(
         query, f"{state}/table", f"{state}/checkpoint", fact_stream.DAILY, ["window_start"], mode="append"
     )
     return fact_stream.resolved(log).select(F.to_date("window_start").alias("Date"), "lines", "amount")
+
+
+# Models.
+
+def customer_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return models.customer_segments(Star(spark, root), k)
+
+
+def track_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return models.track_recommendations(Star(spark, root), k)
+
+
+def churn_risk(spark: SparkSession, root: str, horizon_days: int = 180) -> DataFrame:
+    return models.churn_risk(Star(spark, root), horizon_days)
+
+
+def monthly_revenue_forecast(spark: SparkSession, root: str, horizon: int = 6) -> DataFrame:
+    return models.monthly_revenue_forecast(Star(spark, root), horizon)

@@ -60,9 +60,8 @@ def tracks_never_sold(star: Star) -> DataFrame:
 
 
 def _with_grand_total(df: DataFrame, value: str, total_name: str) -> DataFrame:
-    """Attach the column total of ``value`` to every row (a one-row broadcast)."""
-    total = df.agg(F.sum(value).alias(total_name)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    """Attach the column total of ``value`` to every row, as a scalar subquery."""
+    return df.withColumn(total_name, df.agg(F.sum(value)).scalar())
 
 
 def genre_revenue_share(star: Star) -> DataFrame:
@@ -94,21 +93,19 @@ def artist_revenue_concentration(star: Star) -> DataFrame:
         tiebreak=["ArtistName"],
         sums={"position": F.lit(1), "cumulative": F.col("amount")},
     )
-    total = per_artist.agg(F.count(F.lit(1)).alias("artists"), F.sum("amount").alias("total"))
-    one = F.lit(1).alias("_one")
-    joined = ordered.select("*", one).join(F.broadcast(total.select("*", one)), "_one")
-    eighty = F.col("total") * F.lit(0.8).cast("decimal(2,1)")
-    stats = joined.agg(
+    total = per_artist.agg(F.sum("amount")).scalar()
+    eighty = total * F.lit(0.8).cast("decimal(2,1)")
+    stats = ordered.agg(
+        F.count(F.lit(1)).alias("artists"),
         F.count(F.when(F.col("cumulative") < eighty, 1)).alias("short"),
         F.max("amount").alias("top1"),
         F.sum(F.when(F.col("position") <= 10, F.col("amount"))).alias("top10"),
     )
-    out = total.select("*", one).join(F.broadcast(stats.select("*", one)), "_one")
-    return out.select(
+    return stats.select(
         F.col("artists").cast("bigint").alias("artists"),
         F.when(F.col("artists") > 0, F.col("short") + 1).cast("bigint").alias("artists_for_80pct"),
-        ratio("top1", "total").alias("top1_share"),
-        ratio("top10", "total").alias("top10_share"),
+        ratio(F.col("top1"), total).alias("top1_share"),
+        ratio(F.col("top10"), total).alias("top10_share"),
     )
 
 

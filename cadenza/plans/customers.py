@@ -74,8 +74,7 @@ def customer_rfm_scores(star: Star, as_of: str | dt.date = "2013-12-31") -> Data
     r = running_totals(per_customer, "recency_days", descending=True, tiebreak=["CustomerId"], sums={"_pr": F.lit(1)})
     f = running_totals(r, "frequency", descending=False, tiebreak=["CustomerId"], sums={"_pf": F.lit(1)})
     m = running_totals(f, "monetary", descending=False, tiebreak=["CustomerId"], sums={"_pm": F.lit(1)})
-    n = per_customer.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    scored = m.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one")
+    scored = m.withColumn("_n", per_customer.agg(F.count(F.lit(1))).scalar())
     return scored.select(
         "CustomerId",
         "recency_days",
@@ -288,8 +287,7 @@ def customer_revenue_deciles(star: Star) -> DataFrame:
         star.fact, [Dim(star.customer, "CustomerKey", ("CustomerId",))], by=["CustomerId"], measures=[revenue("amount")]
     ).where(F.col("amount").isNotNull())
     placed = running_totals(per_customer, "amount", descending=True, tiebreak=["CustomerId"], sums={"_r": F.lit(1)})
-    n = per_customer.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    placed = placed.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one")
+    placed = placed.withColumn("_n", per_customer.agg(F.count(F.lit(1))).scalar())
     decile = (F.lit(1) + F.floor(F.lit(10) * (F.col("_r") - 1) / F.col("_n"))).cast("int")
     return placed.groupBy(decile.alias("decile")).agg(
         F.count(F.lit(1)).alias("customers"),

@@ -60,9 +60,9 @@ def apply_customer_changes(dim: DataFrame, changes: DataFrame, effective: dt.dat
     numbered = running_totals(
         changed, "CustomerId", descending=False, tiebreak=[], sums={"_pos": F.lit(1)}
     )
-    top = dim.agg(F.coalesce(F.max("CustomerKey"), F.lit(0)).alias("_max_key")).withColumn("_one", F.lit(1))
-    opened = numbered.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one").select(
-        (F.col("_max_key") + F.col("_pos")).cast("bigint").alias("CustomerKey"),
+    max_key = dim.agg(F.coalesce(F.max("CustomerKey"), F.lit(0))).scalar()
+    opened = numbered.select(
+        (max_key + F.col("_pos")).cast("bigint").alias("CustomerKey"),
         "CustomerId",
         *attrs,
         F.lit(effective).alias("ValidFrom"),

@@ -166,7 +166,7 @@ def write_keyed_table(df: DataFrame, path: str, key: str) -> None:
 def report_reconciliation(star: Star) -> DataFrame:
     """Rows kept and dropped, units, revenue and rounded totals of each report against the fact."""
     fact = star.fact
-    all_rows = fact.agg(F.count(F.lit(1)).alias("_all"))
+    all_rows = fact.agg(F.count(F.lit(1))).scalar()
 
     def totals(kept: DataFrame) -> DataFrame:
         return kept.agg(
@@ -203,16 +203,13 @@ def report_reconciliation(star: Star) -> DataFrame:
     for report, (key, dim) in through.items():
         kept = kept_through(key, dim)
         rounded_total = rounded(reports.REPORT_BUILDERS[report](star))
-        one = F.lit(1).alias("_one")
-        row = kept.select("*", one).join(rounded_total.select("*", one), "_one").drop("_one")
-        rows.append(row.select(F.lit(report).alias("report"), "*"))
+        row = kept.select(F.lit(report).alias("report"), "*", rounded_total.scalar().alias("rounded_total"))
+        rows.append(row)
     stacked = reduce(DataFrame.unionByName, rows)
-    one = F.lit(1).alias("_one")
-    with_all = stacked.select("*", one).join(F.broadcast(all_rows.select("*", one)), "_one")
-    return with_all.select(
+    return stacked.select(
         "report",
         F.coalesce("kept_rows", F.lit(0)).cast("bigint").alias("kept_rows"),
-        (F.col("_all") - F.coalesce("kept_rows", F.lit(0))).cast("bigint").alias("dropped_rows"),
+        (all_rows - F.coalesce("kept_rows", F.lit(0))).cast("bigint").alias("dropped_rows"),
         "units",
         "amount",
         "rounded_total",
