@@ -57,7 +57,7 @@ class UpsertLog:
     def commits(self) -> DataFrame:
         """Committed markers: seq, delta folder, whether it is a base, high-water mark."""
         try:
-            return self.spark.read.schema(_MARKER).json(f"{self._markers}/*")
+            return self.spark.read.schema(_MARKER).parquet(f"{self._markers}/*")
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in (err.getCondition() or ""):
                 return self.spark.createDataFrame([], _MARKER)
@@ -89,7 +89,7 @@ class UpsertLog:
         delta = f"{self.path}/deltas/{seq:020d}-{uuid.uuid4().hex}"
         rows.select(*self.schema.fieldNames()).write.parquet(delta)
         marker = self.spark.createDataFrame([(seq, delta, base, high_water)], _MARKER)
-        marker.coalesce(1).write.json(f"{self._markers}/{seq:020d}-{uuid.uuid4().hex}")
+        marker.coalesce(1).write.parquet(f"{self._markers}/{seq:020d}-{uuid.uuid4().hex}")
 
     def table(self) -> DataFrame:
         """The resolved table: one row per key, the greatest by ``order``."""

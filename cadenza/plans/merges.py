@@ -12,6 +12,8 @@ from cadenza.plans.customers import current_customer_snapshot
 from cadenza.plans.quality import latest_deliveries
 from cadenza.streaming.fact_stream import clean_fact_log
 
+__all__ = ["CUSTOMER_ATTRIBUTES", "apply_customer_changes", "clean_fact_log", "merge_new_deliveries"]
+
 CUSTOMER_ATTRIBUTES = ("FirstName", "LastName", "Company", "Email", "City", "State", "Country", "PostalCode")
 
 
