@@ -345,7 +345,7 @@ def attribute_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 def fact_export_by_year(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the fact partitioned by sale Year (NULL in its own partition); rows and revenue per Year."""
     path = f"{out_root or output_root(spark, 'export')}/fact_sales_by_year"
-    quality.with_sale_year(Star(spark, root)).write.mode("overwrite").partitionBy("Year").parquet(path)
+    quality.write_by_year(quality.with_sale_year(Star(spark, root)), path)
     written = spark.read.schema(StructType([*FACT_SALES.fields, StructField("Year", IntegerType())])).parquet(path)
     return written.groupBy("Year").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("LineTotal").cast(AMOUNT).alias("amount")

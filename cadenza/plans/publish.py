@@ -1,6 +1,9 @@
 """Publishing the five all-time reports as tables and named views.
 
-Each report is written as its own Parquet table under an output folder and
+The fact is scanned once: grouping sets total it per (CustomerKey,
+InvoiceId), per TrackKey and per BillingLocationKey, and the five reports
+join their dimensions to those totals.  Each report is written as its own
+Parquet table under an output folder and
 registered as a temporary view over the written files, so later queries
 read the stored result instead of recomputing the star join.  Writing
 replaces any earlier output of the same report, so a rerun after a stop
@@ -14,10 +17,54 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.plans.reports import REPORT_BUILDERS
+from cadenza.plans import reports
+from cadenza.session import ensure_checkpointing
 from cadenza.sources import Star
 
 
+#: Grains the fact is totalled at for the five reports, by grouping id.
+_GRAINS = {
+    "customer": ["CustomerKey", "InvoiceId"],
+    "track": ["TrackKey"],
+    "billing": ["BillingLocationKey"],
+}
+_KEYS = ["CustomerKey", "InvoiceId", "TrackKey", "BillingLocationKey"]
+
+
+def key_totals(fact: DataFrame) -> dict[str, DataFrame]:
+    """Units and revenue of the fact per (CustomerKey, InvoiceId), per TrackKey and per
+    BillingLocationKey, from one scan of the fact (grouping sets), checkpointed.
+
+    Each slice keeps the fact's column names, Quantity and LineTotal now
+    holding sums, so the reports run on it unchanged.
+    """
+    sets = list(_GRAINS.values())
+    rolled = fact.groupingSets(sets, *_KEYS).agg(
+        F.grouping_id().alias("_grain"),
+        F.sum("Quantity").alias("Quantity"),
+        F.sum("LineTotal").alias("LineTotal"),
+    )
+    ensure_checkpointing(fact.sparkSession)
+    rolled = rolled.checkpoint(eager=True)
+    slices = {}
+    for name, cols in _GRAINS.items():
+        gid = sum(1 << (len(_KEYS) - 1 - i) for i, k in enumerate(_KEYS) if k not in cols)
+        slices[name] = rolled.where(F.col("_grain") == gid).select(*cols, "Quantity", "LineTotal")
+    return slices
+
+
+def build_reports(star: Star) -> dict[str, DataFrame]:
+    """The five all-time reports, computed from one pass over the fact."""
+    totals = key_totals(star.fact)
+    return {
+        "sales_by_customer": reports.customer_report(totals["customer"], star.customer),
+        "sales_by_genre": reports.track_report(totals["track"], star.track, "GenreName"),
+        "sales_by_artist": reports.track_report(totals["track"], star.track, "ArtistName"),
+        "sales_by_customer_country": reports.customer_country_report(totals["customer"], star.customer),
+        "sales_by_billing_country": reports.billing_country_report(totals["billing"], star.billing),
+    }
+
+
 def publish_report_views(spark: SparkSession, star: Star, out_root: str) -> DataFrame:
     """Write and register the five reports; one summary row per report.
 
@@ -27,9 +74,9 @@ def publish_report_views(spark: SparkSession, star: Star, out_root: str) -> Data
     """
     out_root = out_root.rstrip("/")
     summaries = []
-    for name, build in REPORT_BUILDERS.items():
+    for name, report in build_reports(star).items():
         path = f"{out_root}/{name}"
-        build(star).write.mode("overwrite").parquet(path)
+        report.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
         stored.createOrReplaceTempView(name)
         summaries.append(

@@ -260,6 +260,18 @@ def attribute_spelling_variants(star: Star) -> DataFrame:
     )
 
 
+def write_by_year(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` into one folder per Year (NULL in its own), replacing ``path``.
+
+    Rows are range-partitioned on (Year, DateKey, InvoiceLineId): each task
+    writes a contiguous stretch of days, so it touches few year folders, and a
+    day holding many rows is still split between tasks.  Files come out
+    ordered by date, which keeps their min/max statistics selective.
+    """
+    ranged = rows.repartitionByRange("Year", "DateKey", "InvoiceLineId")
+    ranged.write.mode("overwrite").partitionBy("Year").parquet(path)
+
+
 def with_sale_year(star: Star) -> DataFrame:
     """Every fact row unchanged, plus the calendar Year of its DateKey (NULL when unknown)."""
     return star.fact.join(star.date.select("DateKey", "Year"), "DateKey", "left").select(*FACT_COLUMNS, "Year")

@@ -73,10 +73,18 @@ def _rounded(df: DataFrame, keys: list[str], with_invoices: bool = False) -> Dat
 
 def sales_by_customer(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
     """Distinct invoices, units and revenue per (CustomerId, FirstName, LastName, Country)."""
-    fact = restrict_period(star.fact, from_key, to_key)
+    return customer_report(restrict_period(star.fact, from_key, to_key), star.customer)
+
+
+def customer_report(fact: DataFrame, customer: DataFrame) -> DataFrame:
+    """The customer report over fact rows (or per-(CustomerKey, InvoiceId) totals of them).
+
+    ``fact`` needs CustomerKey, InvoiceId, Quantity and LineTotal; totals
+    summed per key and invoice give the same result as the rows themselves.
+    """
     out = aggregate_star(
         fact,
-        [Dim(star.customer, "CustomerKey", CUSTOMER_ATTRS)],
+        [Dim(customer, "CustomerKey", CUSTOMER_ATTRS)],
         by=list(CUSTOMER_ATTRS),
         measures=[units(), revenue()],
         distinct="InvoiceId",
@@ -86,8 +94,12 @@ def sales_by_customer(star: Star, from_key: int | None = None, to_key: int | Non
 
 
 def _by_track_attr(star: Star, attr: str, from_key: int | None, to_key: int | None) -> DataFrame:
-    fact = restrict_period(star.fact, from_key, to_key)
-    out = aggregate_star(fact, [Dim(star.track, "TrackKey", (attr,))], by=[attr], measures=[units(), revenue()])
+    return track_report(restrict_period(star.fact, from_key, to_key), star.track, attr)
+
+
+def track_report(fact: DataFrame, track: DataFrame, attr: str) -> DataFrame:
+    """Units and rounded revenue per track attribute ``attr`` (GenreName or ArtistName)."""
+    out = aggregate_star(fact, [Dim(track, "TrackKey", (attr,))], by=[attr], measures=[units(), revenue()])
     return _rounded(out, [attr])
 
 
@@ -103,16 +115,25 @@ def sales_by_artist(star: Star, from_key: int | None = None, to_key: int | None
 
 def sales_by_customer_country(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
     """Units and revenue per Country of the customer version on the fact row."""
-    fact = restrict_period(star.fact, from_key, to_key)
-    out = aggregate_star(fact, [Dim(star.customer, "CustomerKey", ("Country",))], by=["Country"], measures=[units(), revenue()])
+    return customer_country_report(restrict_period(star.fact, from_key, to_key), star.customer)
+
+
+def customer_country_report(fact: DataFrame, customer: DataFrame) -> DataFrame:
+    """Units and rounded revenue per Country of the customer version."""
+    out = aggregate_star(fact, [Dim(customer, "CustomerKey", ("Country",))], by=["Country"], measures=[units(), revenue()])
     return _rounded(out, ["Country"])
 
 
 def sales_by_billing_country(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
     """Units and revenue per Country of the invoice's billing address."""
-    fact = restrict_period(star.fact, from_key, to_key)
-    billing = Dim(star.billing, "BillingLocationKey", ("Country",), early=True)
-    out = aggregate_star(fact, [billing], by=["Country"], measures=[units(), revenue()])
+    return billing_country_report(restrict_period(star.fact, from_key, to_key), star.billing)
+
+
+def billing_country_report(fact: DataFrame, billing: DataFrame) -> DataFrame:
+    """Units and rounded revenue per Country of the billing address."""
+    out = aggregate_star(
+        fact, [Dim(billing, "BillingLocationKey", ("Country",), early=True)], by=["Country"], measures=[units(), revenue()]
+    )
     return _rounded(out, ["Country"])
 
 
