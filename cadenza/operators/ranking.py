@@ -10,7 +10,9 @@ cuts the value range into buckets at approximate quantiles, so each bucket
 is a contiguous stretch of the order; it computes totals within each bucket
 with a window partitioned by bucket and adds the totals of all earlier
 buckets, taken from a table with one row per bucket.  A row's bucket is a
-function of its own value, so every pass assigns it the same bucket.
+function of its own value, so every pass assigns it the same bucket.  The
+input is checkpointed first, so the quantile sample, the windows and the
+bucket totals all read it once from the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import ensure_checkpointing
+
 
 def top_k_with_ties(
     df: DataFrame, group: Sequence[str], value: str, k: int, rank_name: str = "rank"
@@ -55,9 +59,11 @@ def running_totals(
     ``sums`` maps an output name to an expression summed along the order,
     for instance ``F.lit(1)`` for a 1-based position.
     """
+    ensure_checkpointing(df.sparkSession)
+    base = df.checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(value, probs, 0.001))) if buckets > 1 else []
-    keyed = df.withColumn("_bucket", _bucket_of(F.col(value), bounds))
+    bounds = sorted(set(base.approxQuantile(value, probs, 0.001))) if buckets > 1 else []
+    keyed = base.withColumn("_bucket", _bucket_of(F.col(value), bounds))
     order = [F.col(value).desc() if descending else F.col(value).asc()] + [F.col(t).asc() for t in tiebreak]
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
 
@@ -74,3 +80,11 @@ def running_totals(
         (F.coalesce(F.col(f"_offset_{n}"), F.lit(0)) + F.col(f"_local_{n}")).alias(n) for n in sums
     ]
     return joined.select(*df.columns, *added)
+
+
+def top_ranked(
+    df: DataFrame, group: Sequence[str], value: str, tiebreak: str, n: int, pos_name: str = "pos"
+) -> DataFrame:
+    """The first ``n`` rows of each group by ``value`` descending, then ``tiebreak``; 1-based ``pos_name``."""
+    w = Window.partitionBy(*group).orderBy(F.col(value).desc(), F.col(tiebreak).asc())
+    return df.withColumn(pos_name, F.row_number().over(w)).where(F.col(pos_name) <= n)
