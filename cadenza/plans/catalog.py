@@ -93,7 +93,7 @@ def artist_revenue_concentration(star: Star) -> DataFrame:
         tiebreak=["ArtistName"],
         sums={"position": F.lit(1), "cumulative": F.col("amount")},
     )
-    total = per_artist.agg(F.sum("amount")).scalar()
+    total = ordered.agg(F.max("cumulative")).scalar()
     eighty = total * F.lit(0.8).cast("decimal(2,1)")
     stats = ordered.agg(
         F.count(F.lit(1)).alias("artists"),

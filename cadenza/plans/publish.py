@@ -22,25 +22,29 @@ from cadenza.session import ensure_checkpointing
 from cadenza.sources import Star
 
 
-#: Grains the fact is totalled at for the five reports, by grouping id.
+#: Grains the fact is totalled at for the five reports; the empty grain is the grand total.
 _GRAINS = {
     "customer": ["CustomerKey", "InvoiceId"],
     "track": ["TrackKey"],
     "billing": ["BillingLocationKey"],
+    "all": [],
 }
 _KEYS = ["CustomerKey", "InvoiceId", "TrackKey", "BillingLocationKey"]
 
 
 def key_totals(fact: DataFrame) -> dict[str, DataFrame]:
-    """Units and revenue of the fact per (CustomerKey, InvoiceId), per TrackKey and per
-    BillingLocationKey, from one scan of the fact (grouping sets), checkpointed.
+    """Rows, units and revenue of the fact per (CustomerKey, InvoiceId), per TrackKey,
+    per BillingLocationKey and in total, from one scan of the fact (grouping
+    sets), checkpointed.
 
     Each slice keeps the fact's column names, Quantity and LineTotal now
-    holding sums, so the reports run on it unchanged.
+    holding sums (and ``rows`` the number of fact rows), so the reports run on
+    it unchanged.
     """
     sets = list(_GRAINS.values())
     rolled = fact.groupingSets(sets, *_KEYS).agg(
         F.grouping_id().alias("_grain"),
+        F.count(F.lit(1)).alias("rows"),
         F.sum("Quantity").alias("Quantity"),
         F.sum("LineTotal").alias("LineTotal"),
     )
@@ -49,13 +53,13 @@ def key_totals(fact: DataFrame) -> dict[str, DataFrame]:
     slices = {}
     for name, cols in _GRAINS.items():
         gid = sum(1 << (len(_KEYS) - 1 - i) for i, k in enumerate(_KEYS) if k not in cols)
-        slices[name] = rolled.where(F.col("_grain") == gid).select(*cols, "Quantity", "LineTotal")
+        slices[name] = rolled.where(F.col("_grain") == gid).select(*cols, "rows", "Quantity", "LineTotal")
     return slices
 
 
-def build_reports(star: Star) -> dict[str, DataFrame]:
+def build_reports(star: Star, totals: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The five all-time reports, computed from one pass over the fact."""
-    totals = key_totals(star.fact)
+    totals = totals or key_totals(star.fact)
     return {
         "sales_by_customer": reports.customer_report(totals["customer"], star.customer),
         "sales_by_genre": reports.track_report(totals["track"], star.track, "GenreName"),

@@ -19,7 +19,7 @@ from cadenza.functions.money import AMOUNT, cents
 from cadenza.functions.text import fold_text
 from cadenza.operators.joins import broadcast_if_small, unmatched_keys
 from cadenza.operators.upsert_log import resolve_latest
-from cadenza.plans import reports
+from cadenza.plans.publish import build_reports, key_totals
 from cadenza.schema import DIMENSION_KEYS, FACT_SALES
 from cadenza.sources import Star
 
@@ -164,47 +164,41 @@ def write_keyed_table(df: DataFrame, path: str, key: str) -> None:
 
 
 def report_reconciliation(star: Star) -> DataFrame:
-    """Rows kept and dropped, units, revenue and rounded totals of each report against the fact."""
-    fact = star.fact
-    all_rows = fact.agg(F.count(F.lit(1))).scalar()
-
-    def totals(kept: DataFrame) -> DataFrame:
-        return kept.agg(
-            F.sum("n").cast("bigint").alias("kept_rows"),
-            F.sum("u").cast("bigint").alias("units"),
-            F.sum("a").cast(AMOUNT).alias("amount"),
-        )
+    """Rows kept and dropped, units, revenue and rounded totals of each report against the fact.
 
-    def per_key(key: str) -> DataFrame:
-        return fact.groupBy(key).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("Quantity").alias("u"), F.sum("LineTotal").alias("a")
+    All figures come from one grouping-sets pass over the fact (totals per
+    join key), joined to each report's dimension.
+    """
+    totals = key_totals(star.fact)
+    built = build_reports(star, totals)
+    grand = totals["all"]
+    all_rows = grand.agg(F.coalesce(F.sum("rows"), F.lit(0))).scalar()
+
+    def kept_through(slice_: DataFrame, key: str, dim: DataFrame) -> DataFrame:
+        return slice_.join(dim.select(key), key, "inner").agg(
+            F.sum("rows").cast("bigint").alias("kept_rows"),
+            F.sum("Quantity").cast("bigint").alias("units"),
+            F.sum("LineTotal").cast(AMOUNT).alias("amount"),
         )
 
-    def kept_through(key: str, dim: DataFrame) -> DataFrame:
-        return totals(per_key(key).join(dim.select(key), key, "inner"))
-
-    def rounded(report: DataFrame) -> DataFrame:
-        return report.agg(F.sum("Amount").cast("decimal(24,2)").alias("rounded_total"))
-
-    fact_row = fact.agg(
-        F.count(F.lit(1)).cast("bigint").alias("kept_rows"),
+    fact_row = grand.agg(
+        F.sum("rows").cast("bigint").alias("kept_rows"),
         F.sum("Quantity").cast("bigint").alias("units"),
         F.sum("LineTotal").cast(AMOUNT).alias("amount"),
         cents(F.sum("LineTotal"), 24).alias("rounded_total"),
     )
     rows = [fact_row.select(F.lit("fact_sales").alias("report"), "*")]
     through = {
-        "sales_by_customer": ("CustomerKey", star.customer),
-        "sales_by_customer_country": ("CustomerKey", star.customer),
-        "sales_by_genre": ("TrackKey", star.track),
-        "sales_by_artist": ("TrackKey", star.track),
-        "sales_by_billing_country": ("BillingLocationKey", star.billing),
+        "sales_by_customer": ("customer", "CustomerKey", star.customer),
+        "sales_by_customer_country": ("customer", "CustomerKey", star.customer),
+        "sales_by_genre": ("track", "TrackKey", star.track),
+        "sales_by_artist": ("track", "TrackKey", star.track),
+        "sales_by_billing_country": ("billing", "BillingLocationKey", star.billing),
     }
-    for report, (key, dim) in through.items():
-        kept = kept_through(key, dim)
-        rounded_total = rounded(reports.REPORT_BUILDERS[report](star))
-        row = kept.select(F.lit(report).alias("report"), "*", rounded_total.scalar().alias("rounded_total"))
-        rows.append(row)
+    for report, (grain, key, dim) in through.items():
+        kept = kept_through(totals[grain], key, dim)
+        rounded_total = built[report].agg(F.sum("Amount").cast("decimal(24,2)")).scalar()
+        rows.append(kept.select(F.lit(report).alias("report"), "*", rounded_total.alias("rounded_total")))
     stacked = reduce(DataFrame.unionByName, rows)
     return stacked.select(
         "report",
