@@ -480,3 +480,7 @@ def churn_risk(spark: SparkSession, root: str, horizon_days: int = 180) -> DataF
 
 def monthly_revenue_forecast(spark: SparkSession, root: str, horizon: int = 6) -> DataFrame:
     return models.monthly_revenue_forecast(Star(spark, root), horizon)
+
+
+def sales_by_valid_customer_country(spark: SparkSession, root: str) -> DataFrame:
+    return customers.sales_by_valid_customer_country(Star(spark, root))

@@ -469,3 +469,78 @@ SELECT c.Country AS customer_country, b.Country AS billing_country,
 {_CUST} JOIN dim_billing_location b ON b.BillingLocationKey = f.BillingLocationKey
 GROUP BY c.Country, b.Country
 """
+
+
+def sales_by_valid_customer_country(star: Star) -> DataFrame:
+    """Units and revenue per country of the customer version valid on each sale's date.
+
+    A fact row may point to a version of its customer that was not valid
+    when the sale happened.  Here each sale (inner-joined to the calendar and
+    to the version it points to) is credited to the version of the same
+    CustomerId whose ValidFrom..ValidTo (ValidTo inclusive, NULL open) holds
+    the sale date; of several such versions the one with the greatest
+    ValidFrom, then CustomerKey, wins.  A sale no version covers keeps the
+    country of the version it points to.  The fact is first totalled per
+    (CustomerKey, Date); the versions are then matched with an equi-join on
+    CustomerId, which only pairs a sale with its own customer's few versions.
+    """
+    per_day = aggregate_star(
+        star.fact,
+        [Dim(star.date, "DateKey", ("Date",), early=True)],
+        by=["CustomerKey", "Date"],
+        measures=[units("units"), revenue("amount")],
+    )
+    pointed = per_day.join(
+        star.customer.select("CustomerKey", "CustomerId", F.col("Country").alias("pointed_country")), "CustomerKey"
+    )
+    versions = star.customer.select(
+        F.col("CustomerId").alias("v_id"),
+        F.col("CustomerKey").alias("v_key"),
+        "ValidFrom",
+        "ValidTo",
+        F.col("Country").alias("v_country"),
+    )
+    valid = (
+        (pointed["CustomerId"] == versions["v_id"])
+        & (pointed["Date"] >= versions["ValidFrom"])
+        & (versions["ValidTo"].isNull() | (pointed["Date"] <= versions["ValidTo"]))
+    )
+    matched = pointed.join(versions, valid, "left")
+    best = F.max_by(
+        F.struct(F.col("v_key").isNotNull().alias("found"), F.col("v_country").alias("country")),
+        F.struct("ValidFrom", "v_key"),
+    )
+    per_sale = matched.groupBy("CustomerKey", "Date").agg(
+        best.alias("_v"),
+        F.first("pointed_country").alias("pointed_country"),
+        F.first("units").alias("units"),
+        F.first("amount").alias("amount"),
+    )
+    credited = per_sale.select(
+        F.when(F.col("_v.found"), F.col("_v.country")).otherwise(F.col("pointed_country")).alias("Country"),
+        "units",
+        "amount",
+    )
+    return credited.groupBy("Country").agg(
+        F.sum("units").cast("bigint").alias("units"), F.sum("amount").cast(AMOUNT).alias("amount")
+    )
+
+
+SALES_BY_VALID_CUSTOMER_COUNTRY_SQL = """
+WITH s AS (
+  SELECT f.CustomerKey, d.Date, c.CustomerId, c.Country AS pointed_country, f.Quantity, f.LineTotal
+  FROM fact_sales f JOIN dim_date d ON d.DateKey = f.DateKey JOIN dim_customer c ON c.CustomerKey = f.CustomerKey),
+per AS (
+  SELECT CustomerKey, Date, ANY_VALUE(CustomerId) AS CustomerId, ANY_VALUE(pointed_country) AS pointed_country,
+         SUM(Quantity) AS units, SUM(LineTotal) AS amount
+  FROM s GROUP BY CustomerKey, Date),
+pick AS (
+  SELECT p.*, v.Country AS v_country, v.CustomerKey AS v_key,
+         ROW_NUMBER() OVER (PARTITION BY p.CustomerKey, p.Date ORDER BY v.ValidFrom DESC NULLS LAST, v.CustomerKey DESC NULLS LAST) AS rn
+  FROM per p LEFT JOIN dim_customer v
+    ON v.CustomerId = p.CustomerId AND p.Date >= v.ValidFrom AND (v.ValidTo IS NULL OR p.Date <= v.ValidTo))
+SELECT CASE WHEN v_key IS NOT NULL THEN v_country ELSE pointed_country END AS Country,
+       CAST(SUM(units) AS BIGINT) AS units, CAST(SUM(amount) AS DECIMAL(28,4)) AS amount
+FROM pick WHERE rn = 1
+GROUP BY 1
+"""

@@ -96,6 +96,11 @@ ORACLE_CASES = {
         customers.CUSTOMER_BILLING_COUNTRY_MATRIX_SQL,
         False,
     ),
+    "sales_by_valid_customer_country": (
+        jobs.sales_by_valid_customer_country,
+        customers.SALES_BY_VALID_CUSTOMER_COUNTRY_SQL,
+        False,
+    ),
     "star_input_check": (jobs.star_input_check, quality.STAR_INPUT_CHECK_SQL, False),
     "unmatched_fact_rows": (jobs.unmatched_fact_rows, quality.UNMATCHED_FACT_ROWS_SQL, False),
     "duplicate_fact_rows": (jobs.duplicate_fact_rows, quality.DUPLICATE_FACT_ROWS_SQL, False),
