@@ -21,6 +21,7 @@ from cadenza.operators.joins import broadcast_if_small, unmatched_keys
 from cadenza.operators.upsert_log import resolve_latest
 from cadenza.plans.publish import build_reports, key_totals
 from cadenza.schema import DIMENSION_KEYS, FACT_SALES
+from cadenza.session import ensure_checkpointing
 from cadenza.sources import Star
 
 FACT_COLUMNS = FACT_SALES.fieldNames()
@@ -54,7 +55,11 @@ def _check_rows(table: str, checks: dict[str, Column], source: DataFrame) -> Dat
 
 
 def star_input_check(star: Star) -> DataFrame:
-    """Eighteen counts of key, orphan, NULL-measure and duplicate-row problems."""
+    """Eighteen counts of key, orphan, NULL-measure and duplicate-row problems.
+
+    The fact is read twice: once for per-key row counts of all four keys
+    (grouping sets, checkpointed) and once for whole-row duplicates.
+    """
     parts = []
     for table, key in DIMENSION_KEYS.items():
         dim = getattr(star, _DIM_OF[table])
@@ -70,11 +75,20 @@ def star_input_check(star: Star) -> DataFrame:
             )
         )
     fact = star.fact
-    for table, key in DIMENSION_KEYS.items():
+    keys = list(DIMENSION_KEYS.values())
+    per_key = fact.groupingSets([[k] for k in keys], *keys).agg(
+        F.grouping_id().alias("_grain"),
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("Quantity").isNull() | F.col("LineTotal").isNull(), 1)).alias("null_measure"),
+    )
+    ensure_checkpointing(fact.sparkSession)
+    per_key = per_key.checkpoint(eager=True)
+    for i, (table, key) in enumerate(DIMENSION_KEYS.items()):
+        grain = (1 << len(keys)) - 1 - (1 << (len(keys) - 1 - i))
         dim = getattr(star, _DIM_OF[table])
-        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        counts = per_key.where(F.col("_grain") == grain).select(key, "n")
         known = dim.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_known", F.lit(True))
-        marked = per_key.join(known, key, "left")
+        marked = counts.join(known, key, "left")
         parts.append(
             _check_rows(
                 "fact_sales",
@@ -87,11 +101,12 @@ def star_input_check(star: Star) -> DataFrame:
                 marked,
             )
         )
+    first_grain = (1 << len(keys)) - 1 - (1 << (len(keys) - 1))
     parts.append(
         _check_rows(
             "fact_sales",
-            {"null_measure": F.count(F.when(F.col("Quantity").isNull() | F.col("LineTotal").isNull(), 1))},
-            fact,
+            {"null_measure": F.sum("null_measure")},
+            per_key.where(F.col("_grain") == first_grain),
         )
     )
     copies = fact.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
