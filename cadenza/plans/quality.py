@@ -226,13 +226,21 @@ def report_reconciliation(star: Star) -> DataFrame:
 
 
 def invoice_consistency_check(fact: DataFrame) -> DataFrame:
-    """Invoices whose lines disagree on customer, date or billing location (NULL a value of its own)."""
+    """Invoices whose lines disagree on customer, date or billing location (NULL a value of its own).
+
+    The fact is first reduced to its distinct (InvoiceId, CustomerKey,
+    DateKey, BillingLocationKey) combinations with their line counts, which
+    map-side aggregation brings close to one row per invoice; the distinct
+    counts then run over those rows instead of every line.
+    """
 
     def values(c: str) -> Column:
         return (F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).cast("bigint")
 
-    per_invoice = fact.groupBy("InvoiceId").agg(
-        F.count(F.lit(1)).alias("lines"),
+    keys = ["CustomerKey", "DateKey", "BillingLocationKey"]
+    combos = fact.groupBy("InvoiceId", *keys).agg(F.count(F.lit(1)).alias("n"))
+    per_invoice = combos.groupBy("InvoiceId").agg(
+        F.sum("n").cast("bigint").alias("lines"),
         values("CustomerKey").alias("customer_keys"),
         values("DateKey").alias("date_keys"),
         values("BillingLocationKey").alias("billing_keys"),
