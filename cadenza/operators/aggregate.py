@@ -7,7 +7,8 @@ partition.  :func:`aggregate_star` instead
 
 1. joins the small, fixed-size dimensions (calendar, billing addresses) in
    the map stage, where Spark broadcasts them once their size is known to
-   be under the broadcast threshold;
+   be under the broadcast threshold, and likewise a growing dimension
+   (customers, tracks) whose counted rows are few enough to broadcast;
 2. totals the fact per key of every large dimension (plus the columns the
    report groups on and, for a distinct count, the counted column); the
    partial aggregate runs map-side, so a hot key is reduced to one row per
@@ -75,19 +76,46 @@ class Dim:
     """A dimension joined from the fact on ``key`` (inner join).
 
     ``columns`` are the attributes the report needs, as names or aliased
-    expressions.  ``early`` marks a small dimension of bounded size, joined
-    before the fact is aggregated so its attributes can shrink the grain.
+    expressions.  ``early`` says when the dimension is joined: True for a
+    dimension of bounded size (joined before the fact is aggregated, so its
+    attributes can shrink the grain), False to always total the fact per
+    ``key`` first, and None to decide by the dimension's measured size (see
+    :func:`fits_in_broadcast`).
     """
 
     df: DataFrame
     key: str
     columns: tuple[str | Column, ...] = field(default_factory=tuple)
-    early: bool = False
+    early: bool | None = None
 
     def projected(self) -> DataFrame:
         return self.df.select(self.key, *self.columns)
 
 
+#: Dimensions of at most this many rows are broadcast and joined before aggregating.
+BROADCAST_DIMENSION_ROWS = 1_000_000
+
+_ROW_COUNTS: dict[int, int] = {}
+
+
+def fits_in_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (default
+    :data:`BROADCAST_DIMENSION_ROWS`), counted once per plan and process.
+
+    Only the join strategy depends on the answer, not the result, so a count
+    that has gone stale after the table grew costs speed, never correctness.
+    """
+    limit = BROADCAST_DIMENSION_ROWS if max_rows is None else max_rows
+    key = df.semanticHash()
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = df.count()
+    return _ROW_COUNTS[key] <= limit
+
+
+def _joins_early(d: Dim) -> bool:
+    return d.early if d.early is not None else fits_in_broadcast(d.projected())
+
+
 def _names(cols: Sequence[str | Column], df: DataFrame) -> list[str]:
     return df.select(*cols).columns
 
@@ -110,12 +138,14 @@ def aggregate_star(
     fact column per group.  Output columns: ``by``, the distinct count, then
     the measures in order.
     """
-    early = [d for d in dims if d.early]
-    late = [d for d in dims if not d.early]
+    decided = [(d, _joins_early(d)) for d in dims]
+    early = [d for d, e in decided if e]
+    late = [d for d, e in decided if not e]
 
     rows = fact
     for d in early:
-        rows = rows.join(d.projected(), d.key, "inner")
+        side = d.projected() if d.early else F.broadcast(d.projected())
+        rows = rows.join(side, d.key, "inner")
 
     finals: list[Column] = []
     if distinct is not None:

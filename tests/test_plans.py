@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cadenza import jobs
+from cadenza.operators import aggregate
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -35,12 +36,20 @@ def test_no_python_or_pair_products(spark, sf001, name):
         assert node not in plan, f"{name} plans {node}"
 
 
-def test_fact_is_aggregated_before_the_track_join(spark, sf001):
+def test_large_dimension_is_joined_after_the_fact_is_aggregated(spark, sf001, monkeypatch):
+    monkeypatch.setattr(aggregate, "BROADCAST_DIMENSION_ROWS", 0)
     plan = plan_of(jobs.sales_by_genre(spark, sf001))
     join_at = plan.index("Join")
     assert "HashAggregate" in plan[join_at:], "no aggregate below the join"
 
 
+def test_small_dimension_is_broadcast_before_aggregating(spark, sf001):
+    plan = plan_of(jobs.sales_by_genre(spark, sf001))
+    assert "BroadcastHashJoin" in plan
+    join_at = plan.index("BroadcastHashJoin")
+    assert "HashAggregate" not in plan[join_at:].split("BroadcastExchange")[0]
+
+
 def test_date_bounds_reach_the_scan(spark, sf001):
     plan = plan_of(jobs.period_sales_by_customer(spark, sf001))
     assert "GreaterThanOrEqual(DateKey,20090101)" in plan
