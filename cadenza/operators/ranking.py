@@ -39,9 +39,12 @@ def top_k_with_ties(
 
 
 def _bucket_of(value: Column, bounds: list[float]) -> Column:
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < value.cast("double")))
+    """Number of bucket bounds strictly below ``value``: 0 .. len(bounds)."""
+    as_double = value.cast("double")
+    bucket = F.lit(0)
+    for bound in bounds:
+        bucket = bucket + (as_double > F.lit(float(bound))).cast("int")
+    return bucket
 
 
 def running_totals(

@@ -65,7 +65,8 @@ class UpsertLog:
 
     def _state(self) -> tuple[list[tuple[int, str, bool]], object]:
         rows = self.commits().collect()
-        entries = sorted((r.seq, r.delta, bool(r.base)) for r in rows)
+        entries = sorted(((r.seq, bool(r.base), r.delta) for r in rows))
+        entries = [(s, d, b) for s, b, d in entries]
         high = max((r.high_water for r in rows if r.high_water is not None), default=None)
         return entries, high
 
@@ -77,12 +78,21 @@ class UpsertLog:
         entries, _ = self._state()
         return entries[-1][0] if entries else -1
 
-    def append(self, rows: DataFrame, seq: int, high_water=None) -> bool:
-        """Commit ``rows`` as run ``seq``; False when ``seq`` was already committed."""
+    def append(self, rows: DataFrame, seq: int, high_water=None, compact_every: int | None = None) -> bool:
+        """Commit ``rows`` as run ``seq``; False when run ``seq`` was already committed.
+
+        With ``compact_every``, the resolved table is rewritten as a new base
+        once that many runs have been committed since the last base.
+        """
         entries, _ = self._state()
-        if any(s == seq for s, _, _ in entries):
+        if any(s == seq and not base for s, _, base in entries):
             return False
         self._write(rows, seq, high_water, base=False)
+        if compact_every:
+            entries, _ = self._state()
+            last_base = max((i for i, (_, _, b) in enumerate(entries) if b), default=-1)
+            if len(entries) - 1 - last_base >= compact_every:
+                self.compact()
         return True
 
     def _write(self, rows: DataFrame, seq: int, high_water, base: bool) -> None:
@@ -102,11 +112,15 @@ class UpsertLog:
         return resolve_latest(rows, self.key, self.order)
 
     def compact(self) -> None:
-        """Write the resolved table as a new base; later reads start from it."""
+        """Write the resolved table as a new base; later reads start from it.
+
+        The base carries the sequence number of the last run it includes and
+        sorts after that run, so it never blocks a later run's number.
+        """
         entries, high = self._state()
         if entries:
             resolved = self.table()
-            self._write(resolved, entries[-1][0] + 1, high, base=True)
+            self._write(resolved, entries[-1][0], high, base=True)
 
 
 def resolve_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -17,13 +17,18 @@ __all__ = ["CUSTOMER_ATTRIBUTES", "apply_customer_changes", "clean_fact_log", "m
 CUSTOMER_ATTRIBUTES = ("FirstName", "LastName", "Company", "Email", "City", "State", "Country", "PostalCode")
 
 
+#: Runs committed between two rewrites of the clean fact as one base.
+COMPACT_EVERY = 32
+
+
 def merge_new_deliveries(spark: SparkSession, fact: DataFrame, target: str) -> DataFrame:
     """Merge fact rows loaded after the stored high-water mark into the clean fact at ``target``.
 
     Each run reads only rows with a later LoadedAt (a filter pushed into the
     scan), commits their latest deliveries with the new high-water mark, and
     returns the clean table: one row per InvoiceLineId, latest delivery
-    winning.  A run repeated after a stop finds nothing newer and changes
+    winning.  Every ``COMPACT_EVERY`` runs the table is rewritten as a base,
+    so reads stay one aggregation over a bounded number of deltas.  A run repeated after a stop finds nothing newer and changes
     nothing.
     """
     log = clean_fact_log(spark, target)
@@ -33,7 +38,7 @@ def merge_new_deliveries(spark: SparkSession, fact: DataFrame, target: str) -> D
         new = fact.where(F.col("LoadedAt") > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
     newest = new.agg(F.max("LoadedAt")).first()[0]
     if newest is not None:
-        log.append(latest_deliveries(new), log.last_seq() + 1, newest)
+        log.append(latest_deliveries(new), log.last_seq() + 1, newest, compact_every=COMPACT_EVERY)
     return log.table()
 
 

@@ -29,6 +29,8 @@ from cadenza.plans.quality import DELIVERY_PRECEDENCE, latest_deliveries
 from cadenza.schema import FACT_SALES
 
 SEQ = "_batch"
+#: Micro-batches committed between two rewrites of a resolved table as one base.
+COMPACT_EVERY = 64
 
 
 def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,7 +64,7 @@ def ingest_clean_fact(stream: DataFrame, target: str, checkpoint: str, once: boo
     log = clean_fact_log(stream.sparkSession, target)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        log.append(latest_deliveries(batch), batch_id)
+        log.append(latest_deliveries(batch), batch_id, compact_every=COMPACT_EVERY)
 
     return _run(stream, checkpoint, "append", upsert, once)
 
@@ -76,7 +78,7 @@ def _aggregate_log(spark: SparkSession, target: str, schema: T.StructType, key:
 
 def _upsert_updates(log: UpsertLog):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch.withColumn(SEQ, F.lit(batch_id).cast("bigint")), batch_id)
+        log.append(batch.withColumn(SEQ, F.lit(batch_id).cast("bigint")), batch_id, compact_every=COMPACT_EVERY)
 
     return sink
 

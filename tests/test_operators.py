@@ -69,3 +69,22 @@ def test_connected_components_on_a_small_graph(spark):
     edges = spark.createDataFrame([("d", "e"), ("b", "c"), ("a", "b"), ("x", "x"), ("e", "f")], "src string, dst string")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d", "x": "x"}
+
+
+def test_upsert_log_compaction_keeps_the_table_and_later_runs(spark, scratch):
+    from cadenza.operators.upsert_log import UpsertLog
+
+    schema = "k long, v long, note string"
+    log = UpsertLog(spark, f"{scratch}/log", spark.createDataFrame([], schema).schema, ["k"], ["v"])
+
+    def run(seq, rows):
+        return log.append(spark.createDataFrame(rows, schema), seq, compact_every=2)
+
+    assert run(0, [(1, 1, "a"), (2, 5, "b")])
+    assert run(1, [(1, 3, "c")])  # second run: compaction writes a base
+    assert not run(1, [(1, 9, "replayed")])  # a replayed run is skipped
+    assert run(2, [(2, 4, "d"), (3, None, "e")])
+    assert run(3, [(3, 2, "f")])
+    got = {r.k: (r.v, r.note) for r in log.table().collect()}
+    assert got == {1: (3, "c"), 2: (5, "b"), 3: (2, "f")}
+    assert log.commits().where("base").count() == 2
