@@ -118,27 +118,33 @@ def unmatched_fact_rows(star: Star) -> DataFrame:
     """One row per fact row and dimension whose inner join would drop it.
 
     reason is ``null_key`` for a NULL fact key and ``no_match`` for a key no
-    dimension row carries.  The unmatched keys are found at key grain first
-    and joined back to the fact as a broadcast when they are few.
+    dimension row carries.  The unmatched keys of each dimension are found
+    at key grain first; the fact is then read once, left-joined to those
+    keys (as broadcasts when they are few), and each row yields one output
+    row per dimension it fails.
     """
     dims = {"customer": "CustomerKey", "track": "TrackKey", "date": "DateKey", "billing_location": "BillingLocationKey"}
     attrs = {"customer": "customer", "track": "track", "date": "date", "billing_location": "billing"}
-    parts = []
+    flagged = star.fact.select("InvoiceLineId", "InvoiceId", "LoadedAt", *dims.values())
+    failures = []
     for dimension, key in dims.items():
         dim = getattr(star, attrs[dimension])
-        orphans = broadcast_if_small(unmatched_keys(star.fact, dim, key).withColumn("_orphan", F.lit(True)))
-        flagged = star.fact.join(orphans, key, "left").where(F.col(key).isNull() | F.col("_orphan"))
-        parts.append(
-            flagged.select(
-                "InvoiceLineId",
-                "InvoiceId",
-                "LoadedAt",
-                F.lit(dimension).alias("dimension"),
-                F.when(F.col(key).isNull(), F.lit("null_key")).otherwise(F.lit("no_match")).alias("reason"),
-                F.col(key).cast("bigint").alias("key_value"),
+        marker = f"_orphan_{key}"
+        orphans = broadcast_if_small(unmatched_keys(star.fact, dim, key).withColumn(marker, F.lit(True)))
+        flagged = flagged.join(orphans, key, "left")
+        failures.append(
+            F.when(
+                F.col(key).isNull() | F.col(marker),
+                F.struct(
+                    F.lit(dimension).alias("dimension"),
+                    F.when(F.col(key).isNull(), F.lit("null_key")).otherwise(F.lit("no_match")).alias("reason"),
+                    F.col(key).cast("bigint").alias("key_value"),
+                ),
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    failed = flagged.select("InvoiceLineId", "InvoiceId", "LoadedAt", F.filter(F.array(*failures), lambda f: f.isNotNull()).alias("_f"))
+    exploded = failed.where(F.size("_f") > 0).select("InvoiceLineId", "InvoiceId", "LoadedAt", F.explode("_f").alias("f"))
+    return exploded.select("InvoiceLineId", "InvoiceId", "LoadedAt", "f.dimension", "f.reason", "f.key_value")
 
 
 def duplicate_fact_rows(fact: DataFrame) -> DataFrame:
