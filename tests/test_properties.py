@@ -12,6 +12,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from cadenza.operators import aggregate
 from cadenza.plans import reports
 from cadenza.schema import DIM_BILLING_LOCATION, DIM_CUSTOMER, DIM_DATE, DIM_TRACK, FACT_SALES
 from cadenza.sources import Star
@@ -62,6 +63,21 @@ def _cents(value):
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(fact_row, max_size=25), attrs=st.lists(customer_attrs, min_size=4, max_size=4))
 def test_sales_by_customer_and_genre_match_brute_force(spark, rows, attrs):
+    _check_customer_and_genre(spark, rows, attrs)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(fact_row, max_size=25), attrs=st.lists(customer_attrs, min_size=4, max_size=4))
+def test_pre_aggregated_path_matches_brute_force(spark, rows, attrs):
+    previous = aggregate.BROADCAST_DIMENSION_ROWS
+    aggregate.BROADCAST_DIMENSION_ROWS = 0
+    try:
+        _check_customer_and_genre(spark, rows, attrs)
+    finally:
+        aggregate.BROADCAST_DIMENSION_ROWS = previous
+
+
+def _check_customer_and_genre(spark, rows, attrs):
     customers = list(zip((1, 2, 3, 4), attrs))
     star, facts, dims, tracks = _star(spark, rows, customers)
 
