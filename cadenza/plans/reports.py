@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.calendar import date_literal
+from cadenza.functions.calendar import as_date, date_literal
 from cadenza.functions.money import cents
 from cadenza.operators.aggregate import Dim, aggregate_star, revenue, units
 from cadenza.operators.ordering import order_by_amount
@@ -71,9 +71,20 @@ def _rounded(df: DataFrame, keys: list[str], with_invoices: bool = False) -> Dat
     return df.select(*cols)
 
 
+def period_fact(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
+    """The star's fact restricted to inclusive DateKey bounds (see :func:`restrict_period`).
+
+    On a year-partitioned fact, only the years the bounds can reach are read,
+    plus rows outside the calendar, whose DateKey may still be in range.
+    """
+    first = None if from_key is None else int(from_key) // 10000
+    last = None if to_key is None else int(to_key) // 10000
+    return restrict_period(star.fact_for_years(first, last, undated=True), from_key, to_key)
+
+
 def sales_by_customer(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
     """Distinct invoices, units and revenue per (CustomerId, FirstName, LastName, Country)."""
-    return customer_report(restrict_period(star.fact, from_key, to_key), star.customer)
+    return customer_report(period_fact(star, from_key, to_key), star.customer)
 
 
 def customer_report(fact: DataFrame, customer: DataFrame) -> DataFrame:
@@ -94,7 +105,7 @@ def customer_report(fact: DataFrame, customer: DataFrame) -> DataFrame:
 
 
 def _by_track_attr(star: Star, attr: str, from_key: int | None, to_key: int | None) -> DataFrame:
-    return track_report(restrict_period(star.fact, from_key, to_key), star.track, attr)
+    return track_report(period_fact(star, from_key, to_key), star.track, attr)
 
 
 def track_report(fact: DataFrame, track: DataFrame, attr: str) -> DataFrame:
@@ -115,7 +126,7 @@ def sales_by_artist(star: Star, from_key: int | None = None, to_key: int | None
 
 def sales_by_customer_country(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
     """Units and revenue per Country of the customer version on the fact row."""
-    return customer_country_report(restrict_period(star.fact, from_key, to_key), star.customer)
+    return customer_country_report(period_fact(star, from_key, to_key), star.customer)
 
 
 def customer_country_report(fact: DataFrame, customer: DataFrame) -> DataFrame:
@@ -126,7 +137,7 @@ def customer_country_report(fact: DataFrame, customer: DataFrame) -> DataFrame:
 
 def sales_by_billing_country(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
     """Units and revenue per Country of the invoice's billing address."""
-    return billing_country_report(restrict_period(star.fact, from_key, to_key), star.billing)
+    return billing_country_report(period_fact(star, from_key, to_key), star.billing)
 
 
 def billing_country_report(fact: DataFrame, billing: DataFrame) -> DataFrame:
@@ -174,7 +185,7 @@ def artist_sales_in_year(star: Star, year: int = 2010) -> DataFrame:
 def _attr_sales_in_year(star: Star, attr: str, year: int) -> DataFrame:
     days = Dim(star.date.where(F.col("Year") == F.lit(int(year))), "DateKey", (), early=True)
     track = Dim(star.track, "TrackKey", (attr,))
-    out = aggregate_star(star.fact, [days, track], by=[attr], measures=[revenue()])
+    out = aggregate_star(star.fact_for_years(year, year), [days, track], by=[attr], measures=[revenue()])
     return order_by_amount(out, [attr])
 
 
@@ -186,7 +197,8 @@ def billing_country_sales_in_period(
         star.date.where(F.col("Date").between(date_literal(start), date_literal(end))), "DateKey", (), early=True
     )
     billing = Dim(star.billing, "BillingLocationKey", ("Country",), early=True)
-    out = aggregate_star(star.fact, [days, billing], by=["Country"], measures=[revenue()])
+    fact = star.fact_for_years(as_date(start).year, as_date(end).year)
+    out = aggregate_star(fact, [days, billing], by=["Country"], measures=[revenue()])
     return order_by_amount(out, ["Country"])
 
 
@@ -223,8 +235,9 @@ def customers_active_in_period(
     days = Dim(
         star.date.where(F.col("Date").between(date_literal(start), date_literal(end))), "DateKey", (), early=True
     )
+    dated = star.fact_for_years(as_date(start).year, as_date(end).year)
     in_period = aggregate_star(
-        star.fact.where(F.col("CustomerKey").isNotNull()), [days], by=["CustomerKey"], measures=[revenue("PeriodAmount")]
+        dated.where(F.col("CustomerKey").isNotNull()), [days], by=["CustomerKey"], measures=[revenue("PeriodAmount")]
     )
     rows = report.join(keys, "CustomerId", "left").join(in_period, "CustomerKey", "inner")
     ordered = rows.orderBy(F.desc_nulls_last("PeriodAmount"), F.asc_nulls_last("CustomerId"))

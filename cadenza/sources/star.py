@@ -10,9 +10,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from cadenza.schema import conform
+from cadenza.schema import FACT_SALES, conform
 
 
 def table_path(root: str, name: str, layout: str = "{root}/{name}.parquet") -> str:
@@ -102,6 +103,44 @@ class Star:
     def billing(self) -> DataFrame:
         return self.table("dim_billing_location")
 
+    #: The fact with its sale ``Year`` partition column, when read from a
+    #: year-partitioned layout (see :meth:`with_year_partitioned_fact`).
+    fact_by_year: DataFrame | None = None
+
+    def with_year_partitioned_fact(self, path: str) -> "Star":
+        """Read the fact from a folder partitioned by sale Year, such as the
+        export of ``fact_export_by_year``.
+
+        Year must be the calendar year of each row's DateKey, NULL when the
+        DateKey is NULL or not in the calendar.  Reports that filter on the
+        calendar then add a Year predicate, so Spark skips the other years'
+        folders entirely.
+        """
+        with_year = StructType([*FACT_SALES.fields, StructField("Year", IntegerType())])
+        raw = self.spark.read.schema(with_year).parquet(path)
+        self.__dict__["fact"] = conform(raw, "fact_sales")
+        self.fact_by_year = raw
+        return self
+
+    def fact_for_years(self, first: int | None, last: int | None, undated: bool = False) -> DataFrame:
+        """The fact, limited to sale years ``first``..``last`` when it is year-partitioned.
+
+        Each bound is optional.  With ``undated``, rows outside the calendar
+        (Year NULL) are kept too.  Without a year-partitioned layout this is
+        the whole fact; callers still apply their own exact filters.
+        """
+        if self.fact_by_year is None or (first is None and last is None):
+            return self.fact
+        year = F.col("Year")
+        cond = F.lit(True)
+        if first is not None:
+            cond = cond & (year >= F.lit(int(first)))
+        if last is not None:
+            cond = cond & (year <= F.lit(int(last)))
+        if undated:
+            cond = cond | year.isNull()
+        return self.fact_by_year.where(cond).select(*FACT_SALES.fieldNames())
+
     @classmethod
     def of(
         cls,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,3 +40,32 @@ def test_extra_columns_are_dropped(spark, sf0001):
 
 def test_read_table_checks(spark, sf0001):
     assert read_table(spark, sf0001, "dim_track").count() > 0
+
+
+def test_year_partitioned_fact_prunes_years_and_keeps_results(spark, sf001, scratch):
+    from cadenza import jobs
+    from cadenza.plans import reports
+
+    jobs.fact_export_by_year(spark, sf001, out_root=scratch)
+    plain = Star(spark, sf001)
+    pruned = Star(spark, sf001).with_year_partitioned_fact(f"{scratch}/fact_sales_by_year")
+    year_report = reports.genre_sales_in_year(pruned, 2010)
+    assert year_report.collect() == reports.genre_sales_in_year(plain, 2010).collect()
+    plan = year_report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Year" in plan and "(Year#" in plan
+    for lo, hi in ((20090101, 20101231), (None, 20100615), (20120101, None)):
+        assert Counter(map(tuple, reports.sales_by_customer(pruned, lo, hi).collect())) == Counter(
+            map(tuple, reports.sales_by_customer(plain, lo, hi).collect())
+        )
+    assert reports.billing_country_sales_in_period(pruned).collect() == reports.billing_country_sales_in_period(plain).collect()
+
+
+def test_star_from_catalog_tables(spark, sf0001):
+    from cadenza.plans import reports
+
+    for name in ("fact_sales", "dim_customer", "dim_track", "dim_date", "dim_billing_location"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    from_catalog = reports.sales_by_genre(Star(spark, database="global_temp"))
+    assert Counter(map(tuple, from_catalog.collect())) == Counter(
+        map(tuple, reports.sales_by_genre(Star(spark, sf0001)).collect())
+    )
