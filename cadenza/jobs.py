@@ -564,3 +564,13 @@ def monthly_revenue_forecast(spark: SparkSession, root: str, horizon: int = 6) -
 def sales_by_valid_customer_country(spark: SparkSession, root: str) -> DataFrame:
     """Units and revenue per country of the customer version valid on each sale's date."""
     return customers.sales_by_valid_customer_country(Star(spark, root))
+
+
+def monthly_revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each sale month as known after each load month, as late lines arrive."""
+    return timeseries.monthly_revenue_restatements(Star(spark, root))
+
+
+def revenue_overcount_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per sale month, revenue over every delivered row versus one row per invoice line."""
+    return quality.revenue_overcount_by_month(Star(spark, root))

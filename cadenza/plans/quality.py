@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.money import AMOUNT, cents
+from cadenza.operators.aggregate import Dim, aggregate_star, revenue
 from cadenza.functions.text import fold_text
 from cadenza.operators.joins import broadcast_if_small, unmatched_keys
 from cadenza.operators.upsert_log import resolve_latest
@@ -413,3 +414,41 @@ SELECT attribute, normalized, variant, CAST(dim_rows AS BIGINT) AS dim_rows
 FROM (SELECT *, COUNT(*) OVER (PARTITION BY attribute, normalized) AS spellings FROM n)
 WHERE spellings >= 2
 """
+
+
+def revenue_overcount_by_month(star: Star) -> DataFrame:
+    """Per sale month: revenue over every delivered row, over one row per invoice
+    line (latest delivery winning), and the difference.
+
+    The reports count every delivered row, so repeated and re-delivered lines
+    inflate them; this shows by how much.  Rows need a calendar date (the
+    clean row's date decides its month); sums skip NULLs.
+    """
+    months = star.date.select("DateKey", "Year", "Month")
+    delivered = aggregate_star(
+        star.fact, [Dim(months, "DateKey", ("Year", "Month"), early=True)], by=["Year", "Month"],
+        measures=[revenue("delivered_amount")],
+    )
+    clean = aggregate_star(
+        latest_deliveries(star.fact), [Dim(months, "DateKey", ("Year", "Month"), early=True)], by=["Year", "Month"],
+        measures=[revenue("clean_amount")],
+    )
+    both = delivered.join(clean, ["Year", "Month"], "full")
+    return both.select(
+        "Year",
+        "Month",
+        "delivered_amount",
+        "clean_amount",
+        (F.coalesce("delivered_amount", F.lit(0)) - F.coalesce("clean_amount", F.lit(0))).cast(AMOUNT).alias("overcount"),
+    )
+
+
+REVENUE_OVERCOUNT_BY_MONTH_SQL = f"""
+WITH clean AS ({DEDUPLICATED_FACT_SQL}),
+a AS (SELECT d.Year, d.Month, SUM(f.LineTotal) AS delivered_amount FROM fact_sales f JOIN dim_date d ON d.DateKey = f.DateKey GROUP BY 1, 2),
+b AS (SELECT d.Year, d.Month, SUM(c.LineTotal) AS clean_amount FROM clean c JOIN dim_date d ON d.DateKey = c.DateKey GROUP BY 1, 2)
+SELECT COALESCE(a.Year, b.Year) AS Year, COALESCE(a.Month, b.Month) AS Month,
+       CAST(a.delivered_amount AS DECIMAL(28,4)) AS delivered_amount, CAST(b.clean_amount AS DECIMAL(28,4)) AS clean_amount,
+       CAST(COALESCE(a.delivered_amount, 0) - COALESCE(b.clean_amount, 0) AS DECIMAL(28,4)) AS overcount
+FROM a FULL JOIN b ON a.Year = b.Year AND a.Month = b.Month
+"""

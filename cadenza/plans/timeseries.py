@@ -240,3 +240,47 @@ SELECT CustomerKey, CAST(COUNT(DISTINCT InvoiceId) AS BIGINT) AS invoices, CAST(
        CAST(SUM(LineTotal) AS DECIMAL(28,4)) AS amount, MAX(LoadedAt) AS last_loaded
 FROM fact_sales GROUP BY CustomerKey
 """
+
+
+def monthly_revenue_restatements(star: Star) -> DataFrame:
+    """Revenue of each sale month as known after each load month.
+
+    Lines load days or months after their sale, so a month's revenue keeps
+    changing after the month has been reported.  One row per (sale month,
+    load month) in which lines of that sale month loaded: the revenue loaded
+    that month, the running revenue known by then, the sale month's final
+    revenue and the share of it known (NULL when the final is 0 or NULL).
+    The windows span one sale month's load months only.
+    """
+    loaded = star.fact.select(
+        "DateKey", "LineTotal", F.year("LoadedAt").alias("LoadYear"), F.month("LoadedAt").alias("LoadMonth")
+    )
+    per_pair = aggregate_star(
+        loaded,
+        [_calendar(star, "Year", "Month")],
+        by=["Year", "Month", "LoadYear", "LoadMonth"],
+        measures=[revenue("loaded_amount")],
+    )
+    sale_month = Window.partitionBy("Year", "Month")
+    so_far = sale_month.orderBy("LoadYear", "LoadMonth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.sum("loaded_amount").over(so_far).cast(RUNNING)
+    final = F.sum("loaded_amount").over(sale_month).cast(RUNNING)
+    out = per_pair.select(
+        "Year", "Month", "LoadYear", "LoadMonth", "loaded_amount", known.alias("known_amount"), final.alias("final_amount")
+    )
+    return out.withColumn("known_share", ratio("known_amount", "final_amount"))
+
+
+MONTHLY_REVENUE_RESTATEMENTS_SQL = f"""
+WITH p AS (
+  SELECT d.Year, d.Month, CAST(year(f.LoadedAt) AS INTEGER) AS LoadYear, CAST(month(f.LoadedAt) AS INTEGER) AS LoadMonth,
+         CAST(SUM(f.LineTotal) AS DECIMAL(28,4)) AS loaded_amount
+  {_DATED} GROUP BY 1, 2, 3, 4),
+k AS (
+  SELECT *, CAST(SUM(loaded_amount) OVER (PARTITION BY Year, Month ORDER BY LoadYear, LoadMonth
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,4)) AS known_amount,
+         CAST(SUM(loaded_amount) OVER (PARTITION BY Year, Month) AS DECIMAL(38,4)) AS final_amount
+  FROM p)
+SELECT *, CASE WHEN final_amount <> 0 THEN CAST(known_amount AS DOUBLE) / CAST(final_amount AS DOUBLE) END AS known_share
+FROM k
+"""

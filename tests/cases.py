@@ -101,6 +101,12 @@ ORACLE_CASES = {
         customers.SALES_BY_VALID_CUSTOMER_COUNTRY_SQL,
         False,
     ),
+    "monthly_revenue_restatements": (
+        jobs.monthly_revenue_restatements,
+        timeseries.MONTHLY_REVENUE_RESTATEMENTS_SQL,
+        False,
+    ),
+    "revenue_overcount_by_month": (jobs.revenue_overcount_by_month, quality.REVENUE_OVERCOUNT_BY_MONTH_SQL, False),
     "star_input_check": (jobs.star_input_check, quality.STAR_INPUT_CHECK_SQL, False),
     "unmatched_fact_rows": (jobs.unmatched_fact_rows, quality.UNMATCHED_FACT_ROWS_SQL, False),
     "duplicate_fact_rows": (jobs.duplicate_fact_rows, quality.DUPLICATE_FACT_ROWS_SQL, False),
