@@ -53,29 +53,29 @@ def _register(df: DataFrame, name: str) -> DataFrame:
 
 # All-time reports, each registered as a view under its own name.
 
-def sales_by_customer(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_customer(spark: SparkSession, root: str, precision: int = reports.CENTS_PRECISION) -> DataFrame:
     """Distinct invoices, units and revenue per (CustomerId, FirstName, LastName, Country)."""
-    return _register(reports.sales_by_customer(Star(spark, root)), "sales_by_customer")
+    return _register(reports.sales_by_customer(Star(spark, root), precision=precision), "sales_by_customer")
 
 
-def sales_by_genre(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_genre(spark: SparkSession, root: str, precision: int = reports.CENTS_PRECISION) -> DataFrame:
     """Units and revenue per GenreName of the sold track."""
-    return _register(reports.sales_by_genre(Star(spark, root)), "sales_by_genre")
+    return _register(reports.sales_by_genre(Star(spark, root), precision=precision), "sales_by_genre")
 
 
-def sales_by_artist(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_artist(spark: SparkSession, root: str, precision: int = reports.CENTS_PRECISION) -> DataFrame:
     """Units and revenue per ArtistName; same-named artists merge."""
-    return _register(reports.sales_by_artist(Star(spark, root)), "sales_by_artist")
+    return _register(reports.sales_by_artist(Star(spark, root), precision=precision), "sales_by_artist")
 
 
-def sales_by_customer_country(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_customer_country(spark: SparkSession, root: str, precision: int = reports.CENTS_PRECISION) -> DataFrame:
     """Units and revenue per Country of the customer version on the fact row."""
-    return _register(reports.sales_by_customer_country(Star(spark, root)), "sales_by_customer_country")
+    return _register(reports.sales_by_customer_country(Star(spark, root), precision=precision), "sales_by_customer_country")
 
 
-def sales_by_billing_country(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_billing_country(spark: SparkSession, root: str, precision: int = reports.CENTS_PRECISION) -> DataFrame:
     """Units and revenue per Country of the invoice's billing address."""
-    return _register(reports.sales_by_billing_country(Star(spark, root)), "sales_by_billing_country")
+    return _register(reports.sales_by_billing_country(Star(spark, root), precision=precision), "sales_by_billing_country")
 
 
 # Ranked reads through the registered views.

@@ -10,8 +10,9 @@ Five all-time reports group the fact by one dimension's attributes:
 
 All use inner joins (orphan and NULL keys drop out), group on exact text
 with NULL as its own group, count every fact row including repeats, and
-round revenue once, after summing, to cents.  Each accepts optional
-inclusive ``DateKey`` bounds; with none the result is all-time.
+round revenue once, after summing, to cents (``decimal(14,2)`` unless a
+wider ``precision`` is asked for).  Each accepts optional inclusive
+``DateKey`` bounds; with none the result is all-time.
 
 Around them: ranked reads (highest revenue first), revenue in one calendar
 year or date range from the calendar dimension, the customer report limited
@@ -34,6 +35,11 @@ from cadenza.sources import Star
 
 CUSTOMER_ATTRS = ("CustomerId", "FirstName", "LastName", "Country")
 
+#: Digits of a report's rounded Amount, decimal(14,2) by default.  Totals of
+#: a trillion or more need a wider precision; with ANSI mode on (Spark's
+#: default) a total that does not fit raises rather than turning NULL.
+CENTS_PRECISION = 14
+
 #: View name of each all-time report, in publishing order.
 REPORT_VIEWS = (
     "sales_by_customer",
@@ -66,8 +72,8 @@ def restrict_period(fact: DataFrame, from_key: int | None = None, to_key: int |
     return fact
 
 
-def _rounded(df: DataFrame, keys: list[str], with_invoices: bool = False) -> DataFrame:
-    cols = [*keys] + (["Invoices"] if with_invoices else []) + ["Units", cents("Amount").alias("Amount")]
+def _rounded(df: DataFrame, keys: list[str], with_invoices: bool = False, precision: int = CENTS_PRECISION) -> DataFrame:
+    cols = [*keys] + (["Invoices"] if with_invoices else []) + ["Units", cents("Amount", precision).alias("Amount")]
     return df.select(*cols)
 
 
@@ -82,12 +88,14 @@ def period_fact(star: Star, from_key: int | None = None, to_key: int | None = No
     return restrict_period(star.fact_for_years(first, last, undated=True), from_key, to_key)
 
 
-def sales_by_customer(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
+def sales_by_customer(
+    star: Star, from_key: int | None = None, to_key: int | None = None, precision: int = CENTS_PRECISION
+) -> DataFrame:
     """Distinct invoices, units and revenue per (CustomerId, FirstName, LastName, Country)."""
-    return customer_report(period_fact(star, from_key, to_key), star.customer)
+    return customer_report(period_fact(star, from_key, to_key), star.customer, precision)
 
 
-def customer_report(fact: DataFrame, customer: DataFrame) -> DataFrame:
+def customer_report(fact: DataFrame, customer: DataFrame, precision: int = CENTS_PRECISION) -> DataFrame:
     """The customer report over fact rows (or per-(CustomerKey, InvoiceId) totals of them).
 
     ``fact`` needs CustomerKey, InvoiceId, Quantity and LineTotal; totals
@@ -101,51 +109,59 @@ def customer_report(fact: DataFrame, customer: DataFrame) -> DataFrame:
         distinct="InvoiceId",
         distinct_name="Invoices",
     )
-    return _rounded(out, list(CUSTOMER_ATTRS), with_invoices=True)
+    return _rounded(out, list(CUSTOMER_ATTRS), with_invoices=True, precision=precision)
 
 
-def _by_track_attr(star: Star, attr: str, from_key: int | None, to_key: int | None) -> DataFrame:
-    return track_report(period_fact(star, from_key, to_key), star.track, attr)
+def _by_track_attr(star: Star, attr: str, from_key: int | None, to_key: int | None, precision: int) -> DataFrame:
+    return track_report(period_fact(star, from_key, to_key), star.track, attr, precision)
 
 
-def track_report(fact: DataFrame, track: DataFrame, attr: str) -> DataFrame:
+def track_report(fact: DataFrame, track: DataFrame, attr: str, precision: int = CENTS_PRECISION) -> DataFrame:
     """Units and rounded revenue per track attribute ``attr`` (GenreName or ArtistName)."""
     out = aggregate_star(fact, [Dim(track, "TrackKey", (attr,))], by=[attr], measures=[units(), revenue()])
-    return _rounded(out, [attr])
+    return _rounded(out, [attr], precision=precision)
 
 
-def sales_by_genre(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
+def sales_by_genre(
+    star: Star, from_key: int | None = None, to_key: int | None = None, precision: int = CENTS_PRECISION
+) -> DataFrame:
     """Units and revenue per GenreName of the sold track."""
-    return _by_track_attr(star, "GenreName", from_key, to_key)
+    return _by_track_attr(star, "GenreName", from_key, to_key, precision)
 
 
-def sales_by_artist(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
+def sales_by_artist(
+    star: Star, from_key: int | None = None, to_key: int | None = None, precision: int = CENTS_PRECISION
+) -> DataFrame:
     """Units and revenue per ArtistName; same-named artists merge."""
-    return _by_track_attr(star, "ArtistName", from_key, to_key)
+    return _by_track_attr(star, "ArtistName", from_key, to_key, precision)
 
 
-def sales_by_customer_country(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
+def sales_by_customer_country(
+    star: Star, from_key: int | None = None, to_key: int | None = None, precision: int = CENTS_PRECISION
+) -> DataFrame:
     """Units and revenue per Country of the customer version on the fact row."""
-    return customer_country_report(period_fact(star, from_key, to_key), star.customer)
+    return customer_country_report(period_fact(star, from_key, to_key), star.customer, precision)
 
 
-def customer_country_report(fact: DataFrame, customer: DataFrame) -> DataFrame:
+def customer_country_report(fact: DataFrame, customer: DataFrame, precision: int = CENTS_PRECISION) -> DataFrame:
     """Units and rounded revenue per Country of the customer version."""
     out = aggregate_star(fact, [Dim(customer, "CustomerKey", ("Country",))], by=["Country"], measures=[units(), revenue()])
-    return _rounded(out, ["Country"])
+    return _rounded(out, ["Country"], precision=precision)
 
 
-def sales_by_billing_country(star: Star, from_key: int | None = None, to_key: int | None = None) -> DataFrame:
+def sales_by_billing_country(
+    star: Star, from_key: int | None = None, to_key: int | None = None, precision: int = CENTS_PRECISION
+) -> DataFrame:
     """Units and revenue per Country of the invoice's billing address."""
-    return billing_country_report(period_fact(star, from_key, to_key), star.billing)
+    return billing_country_report(period_fact(star, from_key, to_key), star.billing, precision)
 
 
-def billing_country_report(fact: DataFrame, billing: DataFrame) -> DataFrame:
+def billing_country_report(fact: DataFrame, billing: DataFrame, precision: int = CENTS_PRECISION) -> DataFrame:
     """Units and rounded revenue per Country of the billing address."""
     out = aggregate_star(
         fact, [Dim(billing, "BillingLocationKey", ("Country",), early=True)], by=["Country"], measures=[units(), revenue()]
     )
-    return _rounded(out, ["Country"])
+    return _rounded(out, ["Country"], precision=precision)
 
 
 REPORT_BUILDERS = {

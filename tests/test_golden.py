@@ -122,3 +122,10 @@ def test_equal_amounts_break_ties_on_the_key(spark):
     reports.register_report_views(star)
     got = rows(reports.ranked_view(spark, "sales_by_customer_country"))
     assert got[:2] == [("Canada", 3, D("10.91")), ("Peru", 12, D("10.91"))]
+
+
+def test_wider_precision_keeps_amounts_that_overflow_cents(spark):
+    star = make_star(spark, fact=fact_rows([(1, 1, 10, 20100615, 20, 1, "999999999999.9950")]))
+    got = reports.sales_by_customer(star, precision=18).collect()
+    assert got[0].Amount == D("1000000000000.00")
+    assert reports.sales_by_customer(star, precision=18).schema["Amount"].dataType.simpleString() == "decimal(18,2)"
