@@ -226,14 +226,20 @@ def customer_key_lookup(customer: DataFrame) -> DataFrame:
     )
 
 
-def single_customer_key(customer: DataFrame) -> DataFrame:
-    """CustomerId -> CustomerKey, failing the job for any id with several versions."""
-    lookup = customer_key_lookup(customer)
+def with_single_customer_key(rows: DataFrame, customer: DataFrame) -> DataFrame:
+    """``rows`` with the single CustomerKey of their CustomerId added.
+
+    The job fails when one of these rows' CustomerIds has several versions:
+    a business key with several surrogate keys has no single one to pick.
+    Ids that do not occur in ``rows`` are not checked.
+    """
+    lookup = customer_key_lookup(customer).withColumnRenamed("CustomerKey", "_only_key")
     key = F.when(
         F.col("Versions") > 1,
         F.raise_error(F.concat(F.lit("CustomerId has several dimension rows: "), F.col("CustomerId").cast("string"))),
-    ).otherwise(F.col("CustomerKey"))
-    return lookup.select("CustomerId", key.cast("bigint").alias("CustomerKey"))
+    ).otherwise(F.col("_only_key"))
+    joined = rows.join(lookup, "CustomerId", "left")
+    return joined.select(*rows.columns, key.cast("bigint").alias("CustomerKey"))
 
 
 def customers_active_in_period(
@@ -247,7 +253,6 @@ def customers_active_in_period(
     kept, ordered by revenue in the period (not output), then CustomerId.
     """
     report = sales_by_customer(star)
-    keys = single_customer_key(star.customer)
     days = Dim(
         star.date.where(F.col("Date").between(date_literal(start), date_literal(end))), "DateKey", (), early=True
     )
@@ -255,7 +260,7 @@ def customers_active_in_period(
     in_period = aggregate_star(
         dated.where(F.col("CustomerKey").isNotNull()), [days], by=["CustomerKey"], measures=[revenue("PeriodAmount")]
     )
-    rows = report.join(keys, "CustomerId", "left").join(in_period, "CustomerKey", "inner")
+    rows = with_single_customer_key(report, star.customer).join(in_period, "CustomerKey", "inner")
     ordered = rows.orderBy(F.desc_nulls_last("PeriodAmount"), F.asc_nulls_last("CustomerId"))
     return ordered.select(*report.columns)
 

@@ -129,3 +129,10 @@ def test_wider_precision_keeps_amounts_that_overflow_cents(spark):
     got = reports.sales_by_customer(star, precision=18).collect()
     assert got[0].Amount == D("1000000000000.00")
     assert reports.sales_by_customer(star, precision=18).schema["Amount"].dataType.simpleString() == "decimal(18,2)"
+
+
+def test_versions_of_a_customer_without_sales_do_not_fail_the_period_report(spark):
+    customers = customer_rows(CUSTOMERS + [(5, 104, "Dana", "Roy", "Peru")])
+    star = make_star(spark, customers=customers)
+    got = rows(reports.customers_active_in_period(star, "2009-01-01", "2010-12-31"))
+    assert [r[0] for r in got] == [102, 101]
