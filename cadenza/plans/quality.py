@@ -55,26 +55,33 @@ def _check_rows(table: str, checks: dict[str, Column], source: DataFrame) -> Dat
     return long.select(F.lit(table).alias("table_name"), "check_name", "violations")
 
 
+def star_checks() -> list[tuple[str, str]]:
+    """The eighteen (table_name, check_name) pairs :func:`star_input_check` reports."""
+    pairs = [(table, check) for table in DIMENSION_KEYS for check in ("null_key", "duplicate_key")]
+    for key in DIMENSION_KEYS.values():
+        pairs += [("fact_sales", f"null_{key}"), ("fact_sales", f"orphan_{key}")]
+    return pairs + [("fact_sales", "null_measure"), ("fact_sales", "duplicate_row")]
+
+
 def star_input_check(star: Star) -> DataFrame:
     """Eighteen counts of key, orphan, NULL-measure and duplicate-row problems.
 
     The fact is read twice: once for per-key row counts of all four keys
-    (grouping sets, checkpointed) and once for whole-row duplicates.
+    (grouping sets, checkpointed) and once for whole-row duplicates.  The
+    four dimensions are checked together, tagged by table, and the four fact
+    keys are matched against the dimension keys in one join.
     """
-    parts = []
-    for table, key in DIMENSION_KEYS.items():
-        dim = getattr(star, _DIM_OF[table])
-        per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(
-            _check_rows(
-                table,
-                {
-                    "null_key": F.sum(F.when(F.col(key).isNull(), F.col("n"))),
-                    "duplicate_key": F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n"))),
-                },
-                per_key,
-            )
-        )
+    dims = {table: getattr(star, _DIM_OF[table]) for table in DIMENSION_KEYS}
+    tagged_dims = reduce(
+        DataFrame.unionByName,
+        [dims[t].select(F.lit(t).alias("table_name"), F.col(k).cast("bigint").alias("k")) for t, k in DIMENSION_KEYS.items()],
+    )
+    per_dim_key = tagged_dims.groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("n"))
+    dim_checks = per_dim_key.groupBy("table_name").agg(
+        F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("null_key"),
+        F.sum(F.when(F.col("k").isNotNull() & (F.col("n") > 1), F.col("n"))).alias("duplicate_key"),
+    ).unpivot(["table_name"], ["null_key", "duplicate_key"], "check_name", "violations")
+
     fact = star.fact
     keys = list(DIMENSION_KEYS.values())
     per_key = fact.groupingSets([[k] for k in keys], *keys).agg(
@@ -84,35 +91,40 @@ def star_input_check(star: Star) -> DataFrame:
     )
     ensure_checkpointing(fact.sparkSession)
     per_key = per_key.checkpoint(eager=True)
-    for i, (table, key) in enumerate(DIMENSION_KEYS.items()):
-        grain = (1 << len(keys)) - 1 - (1 << (len(keys) - 1 - i))
-        dim = getattr(star, _DIM_OF[table])
-        counts = per_key.where(F.col("_grain") == grain).select(key, "n")
-        known = dim.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_known", F.lit(True))
-        marked = counts.join(known, key, "left")
-        parts.append(
-            _check_rows(
-                "fact_sales",
-                {
-                    f"null_{key}": F.sum(F.when(F.col(key).isNull(), F.col("n"))),
-                    f"orphan_{key}": F.sum(
-                        F.when(F.col(key).isNotNull() & F.col("_known").isNull(), F.col("n"))
-                    ),
-                },
-                marked,
-            )
-        )
-    first_grain = (1 << len(keys)) - 1 - (1 << (len(keys) - 1))
-    parts.append(
-        _check_rows(
-            "fact_sales",
-            {"null_measure": F.sum("null_measure")},
-            per_key.where(F.col("_grain") == first_grain),
-        )
+    grains = {k: (1 << len(keys)) - 1 - (1 << (len(keys) - 1 - i)) for i, k in enumerate(keys)}
+    fact_keys = reduce(
+        DataFrame.unionByName,
+        [
+            per_key.where(F.col("_grain") == g).select(F.lit(k).alias("key_name"), F.col(k).alias("k"), "n")
+            for k, g in grains.items()
+        ],
+    )
+    known = (
+        tagged_dims.where(F.col("k").isNotNull())
+        .select(F.element_at(F.create_map(*[x for t, k in DIMENSION_KEYS.items() for x in (F.lit(t), F.lit(k))]), F.col("table_name")).alias("key_name"), "k")
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
+    marked = fact_keys.join(known, ["key_name", "k"], "left")
+    key_checks = marked.groupBy("key_name").agg(
+        F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("null_"),
+        F.sum(F.when(F.col("k").isNotNull() & F.col("_known").isNull(), F.col("n"))).alias("orphan_"),
+    ).unpivot(["key_name"], ["null_", "orphan_"], "prefix", "violations")
+    key_checks = key_checks.select(
+        F.lit("fact_sales").alias("table_name"), F.concat("prefix", "key_name").alias("check_name"), "violations"
+    )
+    first = keys[0]
+    measure_check = _check_rows(
+        "fact_sales", {"null_measure": F.sum("null_measure")}, per_key.where(F.col("_grain") == grains[first])
     )
     copies = fact.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    parts.append(_check_rows("fact_sales", {"duplicate_row": F.sum(F.col("n") - 1)}, copies))
-    return reduce(DataFrame.unionByName, parts)
+    duplicate_check = _check_rows("fact_sales", {"duplicate_row": F.sum(F.col("n") - 1)}, copies)
+
+    found = reduce(DataFrame.unionByName, [dim_checks, key_checks, measure_check, duplicate_check])
+    expected = fact.sparkSession.createDataFrame(star_checks(), "table_name string, check_name string")
+    return expected.join(found, ["table_name", "check_name"], "left").select(
+        "table_name", "check_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 def unmatched_fact_rows(star: Star) -> DataFrame:
