@@ -14,8 +14,6 @@ from pyspark.sql.types import DecimalType
 
 #: Type of an unrounded revenue total: sum of decimal(18,4).
 AMOUNT = DecimalType(28, 4)
-#: Type of a report's rounded revenue.
-CENTS = DecimalType(14, 2)
 
 
 def col_of(c: str | Column) -> Column:
@@ -27,16 +25,6 @@ def cents(c: str | Column, precision: int = 14) -> Column:
     return col_of(c).cast(DecimalType(precision, 2))
 
 
-def amount(c: str | Column) -> Column:
-    """Exact total of a decimal(18,4) money column, typed decimal(28,4)."""
-    return F.sum(col_of(c)).cast(AMOUNT)
-
-
-def merge_amount(c: str | Column) -> Column:
-    """Exact total of partial totals, kept at decimal(28,4)."""
-    return F.sum(col_of(c)).cast(AMOUNT)
-
-
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """numerator / denominator as a double; NULL when either is NULL or the denominator is 0."""
     n, d = col_of(numerator), col_of(denominator)

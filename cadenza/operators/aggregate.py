@@ -56,21 +56,6 @@ def lines(name: str = "lines") -> Measure:
     return Measure(name, F.count(F.lit(1)), F.sum(name).cast("bigint"))
 
 
-def count_of(column: str, name: str) -> Measure:
-    """Number of fact rows where ``column`` is not NULL."""
-    return Measure(name, F.count(column), F.sum(name).cast("bigint"))
-
-
-def minimum(column: str | Column, name: str) -> Measure:
-    c = F.col(column) if isinstance(column, str) else column
-    return Measure(name, F.min(c), F.min(name))
-
-
-def maximum(column: str | Column, name: str) -> Measure:
-    c = F.col(column) if isinstance(column, str) else column
-    return Measure(name, F.max(c), F.max(name))
-
-
 @dataclass(frozen=True)
 class Dim:
     """A dimension joined from the fact on ``key`` (inner join).

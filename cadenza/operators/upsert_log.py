@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -130,8 +129,4 @@ def resolve_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     best = F.max(F.struct(*order, *others)).alias("_best")
     return rows.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{c}").alias(c) for c in order + others]).select(
         *rows.columns
-    )
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    )
\ No newline at end of file
