@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .distinct()
         .checkpoint(eager=True)
     )
-    labels = both.groupBy("node").agg(F.least(F.min("nbr"), F.first("node")).alias("component"))
+    labels = both.groupBy("node").agg(F.min("nbr").alias("_least_nbr"))
+    labels = labels.select("node", F.least("node", "_least_nbr").alias("component"))
     labels = labels.checkpoint(eager=True)
     while True:
         offered = both.join(labels.withColumnRenamed("node", "nbr"), "nbr").groupBy("node").agg(
