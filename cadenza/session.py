@@ -2,24 +2,32 @@
 
 Lineage is cut with ``DataFrame.checkpoint()`` or with tables written to the
 shared folder named by the session setting ``spark.checkpoint.dir``; a
-cluster sets it to storage every executor can reach.  Nothing here falls
-back to a machine-local folder.
+cluster sets it to storage every executor can reach.  Only a local-mode
+session without the setting falls back to a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises ``RuntimeError`` when the session names none, because iterative
-    jobs and written outputs must survive the loss of an executor.
+    On a cluster, raises ``RuntimeError`` when the session names none, because
+    iterative jobs and written outputs must survive the loss of an executor
+    and a machine-local folder would not.  A local-mode session, whose one
+    machine is the whole cluster, gets a fresh temporary folder instead,
+    recorded in the session so later calls reuse it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cadenza-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
