@@ -37,10 +37,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         offered = both.join(labels.withColumnRenamed("node", "nbr"), "nbr").groupBy("node").agg(
             F.min("component").alias("offer")
         )
-        updated = labels.join(offered, "node", "left").select(
+        stepped = labels.join(offered, "node", "left").select(
+            "node", "component", F.least("component", F.coalesce("offer", "component")).alias("step")
+        )
+        # Pointer jumping: a node also takes the label of the node its new label names.
+        of_step = labels.select(F.col("node").alias("step"), F.col("component").alias("jump"))
+        updated = stepped.join(of_step, "step", "left").select(
             "node",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.coalesce("offer", "component") < F.col("component")).alias("_changed"),
+            F.least("step", F.coalesce("jump", "step")).alias("new"),
+            "component",
+        ).select(
+            "node", F.col("new").alias("component"), (F.col("new") < F.col("component")).alias("_changed")
         ).checkpoint(eager=True)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")

@@ -88,3 +88,11 @@ def test_upsert_log_compaction_keeps_the_table_and_later_runs(spark, scratch):
     got = {r.k: (r.v, r.note) for r in log.table().collect()}
     assert got == {1: (3, "c"), 2: (5, "b"), 3: (2, "f")}
     assert log.commits().where("base").count() == 2
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # A made-up path of 64 nodes listed from the far end: the least label must travel its whole length.
+    names = [f"n{i:02d}" for i in range(64)]
+    edges = spark.createDataFrame([(names[i + 1], names[i]) for i in reversed(range(63))], "src string, dst string")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {n: "n00" for n in names}
