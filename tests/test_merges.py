@@ -58,3 +58,13 @@ def test_customer_changes_open_and_close_versions(spark, sf0001):
     assert not versions[old_current].IsCurrent
     assert out.where(F.col("CustomerId") == same_id).count() == dim.where(F.col("CustomerId") == same_id).count()
     assert out.where(F.col("CustomerId") == 999999999).count() == 1
+
+
+def test_publishing_twice_replaces_the_outputs(spark, sf0001, scratch):
+    from cadenza import jobs
+
+    first = {r.view_name: tuple(r) for r in jobs.publish_report_views(spark, sf0001, out_root=scratch).collect()}
+    second = {r.view_name: tuple(r) for r in jobs.publish_report_views(spark, sf0001, out_root=scratch).collect()}
+    assert first == second and len(first) == 5
+    assert spark.read.parquet(f"{scratch}/sales_by_genre").count() == first["sales_by_genre"][1]
+    assert spark.table("sales_by_genre").count() == first["sales_by_genre"][1]

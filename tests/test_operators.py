@@ -96,3 +96,16 @@ def test_connected_components_on_a_long_chain(spark):
     edges = spark.createDataFrame([(names[i + 1], names[i]) for i in reversed(range(63))], "src string, dst string")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {n: "n00" for n in names}
+
+
+def test_a_run_stopped_before_its_marker_leaves_no_trace(spark, scratch):
+    from cadenza.operators.upsert_log import UpsertLog
+
+    schema = spark.createDataFrame([], "k long, v long").schema
+    log = UpsertLog(spark, f"{scratch}/log", schema, ["k"], ["v"])
+    assert log.append(spark.createDataFrame([(1, 1)], schema), 0)
+    # A delta written by a run that stopped before committing: present on disk, never referenced.
+    spark.createDataFrame([(1, 99), (2, 99)], schema).write.parquet(f"{scratch}/log/deltas/00000000000000000001-stopped")
+    assert {tuple(r) for r in log.table().collect()} == {(1, 1)}
+    assert log.append(spark.createDataFrame([(2, 5)], schema), 1)
+    assert {tuple(r) for r in log.table().collect()} == {(1, 1), (2, 5)}
