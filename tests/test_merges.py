@@ -68,3 +68,25 @@ def test_publishing_twice_replaces_the_outputs(spark, sf0001, scratch):
     assert first == second and len(first) == 5
     assert spark.read.parquet(f"{scratch}/sales_by_genre").count() == first["sales_by_genre"][1]
     assert spark.table("sales_by_genre").count() == first["sales_by_genre"][1]
+
+
+def test_exporting_twice_replaces_the_year_folders(spark, sf0001, scratch):
+    from cadenza import jobs
+
+    fact_rows = Star(spark, sf0001).fact.count()
+    for _ in range(2):
+        summary = jobs.fact_export_by_year(spark, sf0001, out_root=scratch)
+        assert summary.agg(F.sum("rows")).first()[0] == fact_rows
+    assert spark.read.parquet(f"{scratch}/fact_sales_by_year").count() == fact_rows
+
+
+def test_merges_with_compaction_after_every_run(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(merges, "COMPACT_EVERY", 1)
+    fact = Star(spark, sf001).fact
+    seconds = fact.select(F.unix_micros(F.col("LoadedAt").cast("timestamp")).alias("t"))
+    target = os.path.join(scratch, "clean")
+    for cut in seconds.approxQuantile("t", [0.5], 0.01):
+        merges.merge_new_deliveries(spark, fact.where(F.unix_micros(F.col("LoadedAt").cast("timestamp")) <= F.lit(int(cut))), target)
+    final = merges.merge_new_deliveries(spark, fact, target)
+    assert merges.clean_fact_log(spark, target).commits().where("base").count() == 2
+    assert_same(final, sf001, quality.DEDUPLICATED_FACT_SQL)
