@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.llm import context_tree, decontamination, merge_replay, metric_search, near_duplicates, page_text, token_counts, toxicity, web_archives
+from cadenza.llm import context_tree, decontamination, merge_replay, metric_search, near_duplicates, page_text, repeated_lines, token_counts, toxicity, web_archives
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,9 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a network trained on labelled ones."""
     docs = _table(spark, folder, "documents")
     return toxicity.toxicity_scores(docs, toxicity.fit(docs, _table(spark, folder, "labels")))
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat those of other documents."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.drop_repeated_lines(documents)

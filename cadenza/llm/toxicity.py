@@ -169,7 +169,7 @@ class Network:
         return out - self.offset
 
 
-def train(texts: list[str | None], labels: np.ndarray, rounds: int = 8, batch: int = 96, rate: float = 0.01, seed: int = 0) -> Network:
+def train(texts: list[str | None], labels: np.ndarray, rounds: int = 8, batch: int = 96, rate: float = 0.01, decay: float = 0.003, seed: int = 0) -> Network:
     """Fit a network to texts labelled 0 or 1 by Adam; the cut between the classes is set where it errs least."""
     net = Network(seed)
     if labels.min(initial=1) == labels.max(initial=0):
@@ -202,6 +202,8 @@ def train(texts: list[str | None], labels: np.ndarray, rounds: int = 8, batch: i
             own = _subset(all_words, used[shift:])
             g = net.gradients(own, index.reshape(len(at), WINDOW) - shift, labels[picked].astype(np.float32))
             step += 1
+            for k in _TABLES:  # vectors of the words just seen shrink, so chance words don't decide
+                g[k] += decay * net.p[k] * (g[k] != 0)
             for k, v in g.items():
                 mean[k] += 0.1 * (v - mean[k])
                 square[k] += 0.01 * (v * v - square[k])
@@ -228,7 +230,7 @@ def _held_out(folds: int):
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == 0, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, folds: int = 5, sample: int = 1500, longest: int = 3000) -> Network:
+def fit(docs: DataFrame, labels: DataFrame, folds: int = 5, sample: int = 1500, longest: int = 10_000) -> Network:
     """Train on at most ``sample`` labelled texts of each class, of 1 to ``longest`` characters.
 
     Short texts tie a label to few windows.  Documents whose crc32(doc_id)
