@@ -14,7 +14,8 @@ threshold.
    are grouped into bands, and texts that agree on a band become candidates.
 3. *Verification* computes candidates' similarity from their shingles.  Exact
    copies are one text from the start.  In each band every text is compared
-   with one pivot; texts that turn out unlike it are then compared with those
+   with one pivot, another one in each band; texts that all of this leaves in
+   another class than their band's pivot are then compared with those
    other members of the band that the triangle inequality of the weighted
    Jaccard distance leaves possible.  A group of thousands of copies therefore
    costs a comparison per copy, and no link between different texts is lost.
@@ -230,7 +231,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     texts = signed.where(F.col(same[0]).isNotNull()).groupBy(same).agg(F.min("doc_id").alias("member"), F.first("bands").alias("bands"))
     texts = stored(texts, "distinct-texts")
     members = texts.select("member", F.posexplode("bands").alias("band", "key"))
-    pivots = members.groupBy("band", "key").agg(F.min("member").alias("pivot"), F.count("*").alias("size")).where("size > 1").drop("size")
+    pivots = members.groupBy("band", "key").agg(F.min_by("member", F.xxhash64("member", "band")).alias("pivot"), F.count("*").alias("size")).where("size > 1").drop("size")
     placed = stored(members.join(pivots, ["band", "key"]).where("member <> pivot"), "band-members")
 
     candidates = placed.select("member").union(placed.select("pivot"))
