@@ -21,5 +21,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor nor a second use of the result repeats the work behind it.
     """
     path = shared_folder(df, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
