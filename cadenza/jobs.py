@@ -119,6 +119,13 @@ def customers_active_in_period(
     return reports.customers_active_in_period(Star(spark, root), start, end)
 
 
+def customer_sales_for_period_buyers(
+    spark: SparkSession, root: str, start: str | dt.date = PERIOD_START, end: str | dt.date = PERIOD_END
+) -> DataFrame:
+    """All-time figures per CustomerId, versions together, of customers who bought in the period."""
+    return reports.customer_sales_for_period_buyers(Star(spark, root), start, end)
+
+
 def genre_sales_in_year(spark: SparkSession, root: str, year: int = EXAMPLE_YEAR) -> DataFrame:
     """Unrounded revenue per genre in one calendar year, highest first."""
     return reports.genre_sales_in_year(Star(spark, root), year)
@@ -178,7 +185,7 @@ def customer_key_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_report_views(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write and register the five reports; one summary row per report."""
-    out = out_root or output_root(spark, "report_views")
+    out = _state_dir(spark, "report_views", root, out_root)
     return publish.publish_report_views(spark, Star(spark, root), out)
 
 
@@ -365,7 +372,7 @@ def star_input_check(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_fact_rows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the quarantine table of fact rows the reports' inner joins drop; return it."""
-    path = f"{out_root or output_root(spark, 'quarantine')}/unmatched_fact_rows"
+    path = f"{_state_dir(spark, 'quarantine', root, out_root)}/unmatched_fact_rows"
     quality.unmatched_fact_rows(Star(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -382,7 +389,7 @@ def redelivered_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def deduplicated_fact(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the clean one-row-per-line fact, keyed by InvoiceLineId; return the written table."""
-    path = f"{out_root or output_root(spark, 'clean')}/fact_sales"
+    path = f"{_state_dir(spark, 'clean', root, out_root)}/fact_sales"
     quality.write_keyed_table(quality.latest_deliveries(Star(spark, root).fact), path, "InvoiceLineId")
     return spark.read.schema(FACT_SALES).parquet(path)
 
@@ -404,7 +411,7 @@ def attribute_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_export_by_year(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the fact partitioned by sale Year (NULL in its own partition); rows and revenue per Year."""
-    path = f"{out_root or output_root(spark, 'export')}/fact_sales_by_year"
+    path = f"{_state_dir(spark, 'export', root, out_root)}/fact_sales_by_year"
     quality.write_by_year(quality.with_sale_year(Star(spark, root)), path)
     written = spark.read.schema(StructType([*FACT_SALES.fields, StructField("Year", IntegerType())])).parquet(path)
     return written.groupBy("Year").agg(
@@ -477,6 +484,7 @@ def frequent_genre_sets(spark: SparkSession, root: str, min_support: float = 0.0
 # source, so a repeated call resumes where the last one stopped.
 
 def _state_dir(spark: SparkSession, job: str, root: str, out_root: str | None) -> str:
+    """``out_root``, or a default folder of the job's own for each source ``root``."""
     if out_root:
         return out_root.rstrip("/")
     return f"{output_root(spark, job)}/{hashlib.sha1(root.encode()).hexdigest()[:16]}"

@@ -229,17 +229,15 @@ def customer_key_lookup(customer: DataFrame) -> DataFrame:
 def with_single_customer_key(rows: DataFrame, customer: DataFrame) -> DataFrame:
     """``rows`` with the single CustomerKey of their CustomerId added.
 
-    The job fails when one of these rows' CustomerIds has several versions:
+    Checked at once, whatever the result is joined to later: raises when one of these rows' CustomerIds has several versions:
     a business key with several surrogate keys has no single one to pick.
     Ids that do not occur in ``rows`` are not checked.
     """
-    lookup = customer_key_lookup(customer).withColumnRenamed("CustomerKey", "_only_key")
-    key = F.when(
-        F.col("Versions") > 1,
-        F.raise_error(F.concat(F.lit("CustomerId has several dimension rows: "), F.col("CustomerId").cast("string"))),
-    ).otherwise(F.col("_only_key"))
-    joined = rows.join(lookup, "CustomerId", "left")
-    return joined.select(*rows.columns, key.cast("bigint").alias("CustomerKey"))
+    lookup = customer_key_lookup(customer)
+    several = lookup.where("Versions > 1").join(rows, "CustomerId", "left_semi").select(F.min("CustomerId")).first()[0]
+    if several is not None:
+        raise ValueError(f"CustomerId has several dimension rows: {several}")
+    return rows.join(lookup.select("CustomerId", "CustomerKey"), "CustomerId", "left").select(*rows.columns, "CustomerKey")
 
 
 def customers_active_in_period(
@@ -265,8 +263,40 @@ def customers_active_in_period(
     return ordered.select(*report.columns)
 
 
+def customer_sales_for_period_buyers(
+    star: Star, start: str | dt.date = "2009-01-01", end: str | dt.date = "2010-12-31"
+) -> DataFrame:
+    """All-time figures per CustomerId of customers who bought in the period, by revenue in it.
+
+    All versions of a customer count together, so this also works where
+    customers have several.  Ordered by period revenue, highest first, then
+    CustomerId.
+    """
+    customer = [Dim(star.customer, "CustomerKey", ("CustomerId",))]
+    total = aggregate_star(
+        star.fact, customer, by=["CustomerId"], measures=[units(), revenue()], distinct="InvoiceId", distinct_name="Invoices"
+    )
+    total = _rounded(total, ["CustomerId"], with_invoices=True)
+    days = Dim(
+        star.date.where(F.col("Date").between(date_literal(start), date_literal(end))), "DateKey", (), early=True
+    )
+    dated = star.fact_for_years(as_date(start).year, as_date(end).year)
+    in_period = aggregate_star(dated, [days, *customer], by=["CustomerId"], measures=[revenue("PeriodAmount")])
+    rows = total.join(in_period, "CustomerId")
+    return rows.orderBy(F.desc_nulls_last("PeriodAmount"), "CustomerId").select(*total.columns)
+
+
 # DuckDB SQL over views named after the star tables, computing the same rows.
 
+CUSTOMER_SALES_FOR_PERIOD_BUYERS_2009_2010_SQL = """
+SELECT c.CustomerId, CAST(COUNT(DISTINCT f.InvoiceId) AS BIGINT) AS Invoices,
+       CAST(SUM(f.Quantity) AS BIGINT) AS Units, CAST(SUM(f.LineTotal) AS DECIMAL(14,2)) AS Amount
+FROM fact_sales f JOIN dim_customer c ON c.CustomerKey = f.CustomerKey LEFT JOIN dim_date d ON d.DateKey = f.DateKey
+GROUP BY c.CustomerId
+HAVING COUNT(*) FILTER (WHERE d.Date BETWEEN DATE '2009-01-01' AND DATE '2010-12-31') > 0
+ORDER BY SUM(f.LineTotal) FILTER (WHERE d.Date BETWEEN DATE '2009-01-01' AND DATE '2010-12-31') DESC NULLS LAST, c.CustomerId NULLS LAST
+"""
+
 SALES_BY_CUSTOMER_SQL = """
 SELECT c.CustomerId, c.FirstName, c.LastName, c.Country,
        CAST(COUNT(DISTINCT f.InvoiceId) AS BIGINT) AS Invoices,

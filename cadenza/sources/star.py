@@ -21,31 +21,11 @@ def table_path(root: str, name: str, layout: str = "{root}/{name}.parquet") -> s
     return layout.format(root=root.rstrip("/"), name=name)
 
 
-#: Schemas already inferred from Parquet footers, by table path.
-_FOOTER_SCHEMAS: dict[str, StructType] = {}
-
-
 def read_table(
     spark: SparkSession, root: str, name: str, *, layout: str = "{root}/{name}.parquet"
 ) -> DataFrame:
-    """Read one star table from Parquet and check it against its declared schema.
-
-    Inferring a Parquet schema runs a Spark job that reads file footers.  The
-    schema of each path is inferred and checked once per process and then
-    passed to the reader; call :func:`forget_schemas` after rewriting a table
-    with a different schema.
-    """
-    path = table_path(root, name, layout)
-    schema = _FOOTER_SCHEMAS.get(path)
-    if schema is None:
-        schema = conform(spark.read.parquet(path), name).schema
-        _FOOTER_SCHEMAS[path] = schema
-    return conform(spark.read.schema(schema).parquet(path), name)
-
-
-def forget_schemas() -> None:
-    """Drop the remembered footer schemas, so the next reads infer them again."""
-    _FOOTER_SCHEMAS.clear()
+    """Read one star table from Parquet and check the schema its files have now."""
+    return conform(spark.read.parquet(table_path(root, name, layout)), name)
 
 
 def read_catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:

@@ -167,17 +167,20 @@ def daily_sales_with_cutoff(stream: DataFrame, date: DataFrame, allowed_lateness
 
     The event time is the sale date from the calendar; the watermark trails
     the latest sale date seen by ``allowed_lateness``.  Rows whose day has
-    already closed when they arrive are dropped.
+    already closed when they arrive are dropped; days still open when the
+    stream ends are not reported.  Windows align to UTC, so days pass through
+    them as day numbers and come out as midnight in the session's time zone.
     """
     dated = stream.join(date.select("DateKey", "Date"), "DateKey", "inner").withColumn(
-        "sale_time", F.to_timestamp(F.col("Date"))
+        "sale_time", F.timestamp_seconds(F.unix_date("Date").cast("bigint") * 86400)
     )
     per_day = (
         dated.withWatermark("sale_time", allowed_lateness)
         .groupBy(F.window("sale_time", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("LineTotal").cast(AMOUNT).alias("amount"))
     )
-    return per_day.select(F.col("w.start").alias("window_start"), "lines", "amount")
+    day = F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int"))
+    return per_day.select(F.to_timestamp(day).alias("window_start"), "lines", "amount")
 
 
 def run_aggregate(
