@@ -27,6 +27,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from cadenza.llm.hashing import text_slices
 from cadenza.llm.splitting import split
@@ -257,7 +258,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             own = [batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays([*own, pa.array(ids, pa.list_(pa.int32()))], names=[*columns, "ids"])
 
-    schema = docs.select(columns).schema.add("ids", "array<int>")
+    schema = StructType([*kept, StructField("ids", ArrayType(IntegerType()))])
     return docs.select(columns).mapInArrow(run, schema)
 
 
