@@ -57,15 +57,17 @@ def key_totals(fact: DataFrame) -> dict[str, DataFrame]:
     return slices
 
 
-def build_reports(star: Star, totals: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """The five all-time reports, computed from one pass over the fact."""
+def build_reports(
+    star: Star, totals: dict[str, DataFrame] | None = None, precision: int = reports.CENTS_PRECISION
+) -> dict[str, DataFrame]:
+    """The five all-time reports, computed from one pass over the fact; amounts are decimal(``precision``, 2)."""
     totals = totals or key_totals(star.fact)
     return {
-        "sales_by_customer": reports.customer_report(totals["customer"], star.customer),
-        "sales_by_genre": reports.track_report(totals["track"], star.track, "GenreName"),
-        "sales_by_artist": reports.track_report(totals["track"], star.track, "ArtistName"),
-        "sales_by_customer_country": reports.customer_country_report(totals["customer"], star.customer),
-        "sales_by_billing_country": reports.billing_country_report(totals["billing"], star.billing),
+        "sales_by_customer": reports.customer_report(totals["customer"], star.customer, precision),
+        "sales_by_genre": reports.track_report(totals["track"], star.track, "GenreName", precision),
+        "sales_by_artist": reports.track_report(totals["track"], star.track, "ArtistName", precision),
+        "sales_by_customer_country": reports.customer_country_report(totals["customer"], star.customer, precision),
+        "sales_by_billing_country": reports.billing_country_report(totals["billing"], star.billing, precision),
     }
 
 

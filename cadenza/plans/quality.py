@@ -204,7 +204,7 @@ def report_reconciliation(star: Star) -> DataFrame:
     join key), joined to each report's dimension.
     """
     totals = key_totals(star.fact)
-    built = build_reports(star, totals)
+    built = build_reports(star, totals, precision=24)
     grand = totals["all"]
     all_rows = grand.agg(F.coalesce(F.sum("rows"), F.lit(0))).scalar()
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cadenza import jobs
-from cadenza.plans import reports
+from cadenza.plans import quality, reports
 from cadenza.sources import Star
+from tests.star_fixture import FACT_ROWS, fact_rows, make_star
 
 
 def test_report_units_equal_reconciled_kept_units(spark, sf001):
@@ -45,3 +46,9 @@ def test_period_reports_split_all_time_totals(spark, sf001):
         or 0
     )
     assert before + after + undated == whole
+
+
+def test_reconciliation_holds_totals_beyond_a_trillion(spark):
+    large = fact_rows([*FACT_ROWS, (8, 1, 10, 20100615, 20, 1, "5000000000000.0000")])  # made up
+    rows = {r.report: r.rounded_total for r in quality.report_reconciliation(make_star(spark, large)).collect()}
+    assert len(rows) == 6 and min(rows.values()) > 5 * 10**12

@@ -90,3 +90,18 @@ def test_merges_with_compaction_after_every_run(spark, sf001, scratch, monkeypat
     final = merges.merge_new_deliveries(spark, fact, target)
     assert merges.clean_fact_log(spark, target).commits().where("base").count() == 2
     assert_same(final, sf001, quality.DEDUPLICATED_FACT_SQL)
+
+
+def test_changes_leave_one_current_version_and_no_inverted_dates(spark):
+    # A made-up customer with two versions flagged as current, the newer one starting after the change.
+    attrs = ", ".join(f"{a} string" for a in merges.CUSTOMER_ATTRIBUTES)
+    columns = f"CustomerKey bigint, CustomerId bigint, {attrs}, ValidFrom date, ValidTo date, IsCurrent boolean"
+    person = ["Made", "Up", None, None, None, None, "Peru", None]
+    old, new = dt.date(2010, 1, 1), dt.date(2012, 5, 1)
+    dim = spark.createDataFrame([(1, 7, *person, old, None, True), (2, 7, *person, new, None, True), (3, 8, *person, old, None, True)], columns)
+    feed = spark.createDataFrame([(7, *person[:6], "Chile", None), (8, *person)], f"CustomerId bigint, {attrs}")
+    out = {r.CustomerKey: r for r in merges.apply_customer_changes(dim, feed, dt.date(2011, 1, 1)).collect()}
+    assert [k for k, r in out.items() if r.IsCurrent and r.CustomerId == 7] == [4]
+    assert all(r.ValidTo is None or r.ValidFrom <= r.ValidTo for r in out.values())
+    assert out[4].ValidFrom == new + dt.timedelta(days=1) and out[2].ValidTo == new
+    assert out[3].IsCurrent and out[3].ValidTo is None
