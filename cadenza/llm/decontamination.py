@@ -97,11 +97,12 @@ def align(item: np.ndarray, part: np.ndarray, penalty: float = PENALTY) -> float
     return best / len(item) if len(item) else 0.0
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Documents containing a benchmark item: doc_id, item_id, similarity, first_word (where the copy begins, about).
 
     ``similarity`` is the alignment score over the item's length: 1 for an
-    exact copy.  One row per document and item, for the best copy.  Items of
+    exact copy, about 0.7 with a quarter of the words replaced or removed, and
+    at most about a third for texts that only share phrases.  One row per document and item, for the best copy.  Items of
     fewer than five words are no evidence and never match; NULL texts hold
     nothing; rows with a NULL doc_id or item_id are left out.  Rows that share
     a doc_id are searched each and reported together.
