@@ -10,7 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.llm import context_tree, decontamination, merge_replay, metric_search, near_duplicates, page_text, repeated_lines, token_counts, toxicity, web_archives
+from cadenza.llm import (
+    chunk_reuse,
+    context_tree,
+    decontamination,
+    dual_tree,
+    merge_replay,
+    metric_search,
+    near_duplicates,
+    page_text,
+    repeated_lines,
+    source_divergence,
+    token_counts,
+    toxicity,
+    web_archives,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +82,18 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat those of other documents."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return repeated_lines.drop_repeated_lines(documents)
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return dual_tree.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary departs from the others of its language, and by which terms."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def encode_and_decode_by_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by the lower-case word vocabulary, decode it again, and digest both results."""
+    return chunk_reuse.encoding_digests(_table(spark, folder, "documents"), chunk_reuse.read_tokenizer())
