@@ -19,22 +19,27 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cadenza.functions.money import AMOUNT
 from cadenza.plans import (
+    anomalies,
     approximate,
     basket,
     catalog,
+    club,
     customers,
     invoices,
     merges,
     models,
+    people,
     publish,
     quality,
     reports,
+    royalties,
     timeseries,
+    warehouse,
 )
 from cadenza.schema import FACT_SALES
 from cadenza.session import output_root
 from cadenza.sources import Star
-from cadenza.sources.star import table_path
+from cadenza.sources.star import read_table, table_path
 from cadenza.streaming import fact_stream
 
 #: Example period of the reports' date filters: 2009-01-01 to 2010-12-31.
@@ -582,3 +587,58 @@ def monthly_revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
 def revenue_overcount_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per sale month, revenue over every delivered row versus one row per invoice line."""
     return quality.revenue_overcount_by_month(Star(spark, root))
+
+
+def revenue_anomalies(spark: SparkSession, root: str, days: int = anomalies.WINDOW_DAYS, factor: int = anomalies.FACTOR) -> DataFrame:
+    """Days on which a billing country's revenue departs sharply from the four weeks before."""
+    return anomalies.revenue_anomalies(Star(spark, root), days, factor)
+
+
+def artist_royalty_statements(spark: SparkSession, root: str, rate: str = "0.10", minimum: str = "10.00") -> DataFrame:
+    """Earned, paid and carried royalties per artist and quarter."""
+    return royalties.artist_royalty_statements(Star(spark, root), rate, minimum)
+
+
+def customers_by_period_revenue(spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """Buyers of a period by their revenue in it, with all-time figures over all their versions."""
+    return reports.customers_by_period_revenue(Star(spark, root), start, end)
+
+
+# Repairs of the warehouse.
+
+def conformed_fact(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write and return the repaired fact; rows beyond repair are written beside it."""
+    return warehouse.write_conformed_fact(Star(spark, root), out_root or output_root(spark, "conformed_fact"))
+
+
+def customer_dimension_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension with every reported change applied from the day it takes effect."""
+    return warehouse.apply_version_changes(Star(spark, root).customer, read_table(spark, root, "customer_changes"))
+
+
+def warehouse_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Apply pending customer changes, repair the fact, rebuild the five reports; their totals side by side."""
+    changes = read_table(spark, root, "customer_changes")
+    return warehouse.refresh_warehouse(spark, Star(spark, root), changes, out_root or output_root(spark, "warehouse_refresh"))
+
+
+def customer_timeline_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Customer versions that overlap, leave gaps, run backwards or carry a wrong flag."""
+    return warehouse.customer_timeline_faults(Star(spark, root).customer)
+
+
+def shop_customer_merge(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """One row per person from the records of the shops taken over."""
+    return people.merge_people(spark, read_table(spark, root, "shop_customers"), out_root or output_root(spark, "shop_customer_merge"))
+
+
+# The record club.
+
+def club_member_survival(spark: SparkSession, root: str, as_of: str = "2013-12-31", lapse: int = 180) -> DataFrame:
+    """The share of club members still buying after each number of days."""
+    return club.member_survival(read_table(spark, root, "club_purchases"), as_of, lapse)
+
+
+def genre_adoption_sequences(spark: SparkSession, root: str, min_support: str = "0.02", min_members: int = 5) -> DataFrame:
+    """The orders in which club members take up genres, with their followers."""
+    return club.genre_adoption_sequences(read_table(spark, root, "club_purchases"), Star(spark, root).track, min_support, min_members)

@@ -8,7 +8,7 @@ partition.  :func:`aggregate_star` instead
 1. joins the small, fixed-size dimensions (calendar, billing addresses) in
    the map stage, where Spark broadcasts them once their size is known to
    be under the broadcast threshold, and likewise a growing dimension
-   (customers, tracks) whose counted rows are few enough to broadcast;
+   (customers, tracks) whose files are small enough to broadcast;
 2. totals the fact per key of every large dimension (plus the columns the
    report groups on and, for a distinct count, the counted column); the
    partial aggregate runs map-side, so a hot key is reduced to one row per
@@ -64,7 +64,7 @@ class Dim:
     expressions.  ``early`` says when the dimension is joined: True for a
     dimension of bounded size (joined before the fact is aggregated, so its
     attributes can shrink the grain), False to always total the fact per
-    ``key`` first, and None to decide by the dimension's measured size (see
+    ``key`` first, and None to decide by the dimension's present size (see
     :func:`fits_in_broadcast`).
     """
 
@@ -77,24 +77,21 @@ class Dim:
         return self.df.select(self.key, *self.columns)
 
 
-#: Dimensions of at most this many rows are broadcast and joined before aggregating.
-BROADCAST_DIMENSION_ROWS = 1_000_000
+#: Dimensions of at most this many bytes, as stored, are broadcast and joined before aggregating.
+BROADCAST_DIMENSION_BYTES = 16_000_000
 
-_ROW_COUNTS: dict[int, int] = {}
 
+def fits_in_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether ``df`` takes at most ``max_bytes`` (default :data:`BROADCAST_DIMENSION_BYTES`).
 
-def fits_in_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (default
-    :data:`BROADCAST_DIMENSION_ROWS`), counted once per plan and process.
-
-    Only the join strategy depends on the answer, not the result, so a count
-    that has gone stale after the table grew costs speed, never correctness.
+    The size is Spark's own estimate for the plan: that of the files it is
+    about to read, scaled to the selected columns.  It is taken anew on every
+    call, so a table that has grown is no longer broadcast, and costs no job.
+    A plan without an estimate counts as too large.
     """
-    limit = BROADCAST_DIMENSION_ROWS if max_rows is None else max_rows
-    key = df.semanticHash()
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    return _ROW_COUNTS[key] <= limit
+    limit = BROADCAST_DIMENSION_BYTES if max_bytes is None else max_bytes
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= limit
 
 
 def _joins_early(d: Dim) -> bool:

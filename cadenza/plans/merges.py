@@ -1,22 +1,13 @@
-"""Repeated batch merges: new fact deliveries, and changes to the customer dimension."""
+"""Repeated batch merges of new fact deliveries."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators.ranking import running_totals
-from cadenza.plans.customers import current_customer_snapshot
 from cadenza.plans.quality import latest_deliveries
 from cadenza.streaming.fact_stream import clean_fact_log
 
-__all__ = ["CUSTOMER_ATTRIBUTES", "apply_customer_changes", "clean_fact_log", "merge_new_deliveries"]
-
-CUSTOMER_ATTRIBUTES = ("FirstName", "LastName", "Company", "Email", "City", "State", "Country", "PostalCode")
-
-
 #: Runs committed between two rewrites of the clean fact as one base.
 COMPACT_EVERY = 32
 
@@ -40,55 +31,3 @@ def merge_new_deliveries(spark: SparkSession, fact: DataFrame, target: str) -> D
     if newest is not None:
         log.append(latest_deliveries(new), log.last_seq() + 1, newest, compact_every=COMPACT_EVERY)
     return log.table()
-
-
-def apply_customer_changes(dim: DataFrame, changes: DataFrame, effective: dt.date) -> DataFrame:
-    """The customer dimension after applying ``changes`` as of ``effective`` (slowly changing, type 2).
-
-    ``changes`` holds CustomerId and the descriptive attributes; of several
-    rows for one CustomerId the greatest (by attributes in order) is applied.  For an id whose current version (greatest ValidFrom, then
-    CustomerKey) differs in any attribute, NULLs comparing equal, that
-    version is closed the day before ``effective`` and a new current version
-    opens on ``effective`` under a new CustomerKey.  A current version that
-    began on ``effective`` or later keeps its first day, and the new one opens
-    the day after it.  Older versions of a changed id that are still flagged as
-    current lose the flag and, if open, end on the same day.  Unknown ids open
-    a first version.  Unchanged ids and all other versions are kept as they are.
-    """
-    attrs = list(CUSTOMER_ATTRIBUTES)
-    current = current_customer_snapshot(dim).select(
-        "CustomerId", F.col("CustomerKey").alias("_cur_key"), F.col("ValidFrom").alias("_cur_from"), *[F.col(a).alias(f"_cur_{a}") for a in attrs]
-    )
-    latest_change = F.max(F.struct(*attrs)).alias("_c")
-    incoming = changes.groupBy("CustomerId").agg(latest_change).select("CustomerId", *[F.col(f"_c.{a}").alias(a) for a in attrs])
-    joined = incoming.join(current, "CustomerId", "left")
-    differs = F.col("_cur_key").isNull()
-    for a in attrs:
-        differs = differs | ~F.col(a).eqNullSafe(F.col(f"_cur_{a}"))
-    last_day = F.greatest(F.date_sub(F.lit(effective), 1), "_cur_from")  # a NULL start is skipped
-    changed = joined.where(differs).select("CustomerId", "_cur_key", last_day.alias("_last_day"), *attrs)
-
-    numbered = running_totals(
-        changed, "CustomerId", descending=False, tiebreak=[], sums={"_pos": F.lit(1)}
-    )
-    max_key = dim.agg(F.coalesce(F.max("CustomerKey"), F.lit(0))).scalar()
-    opened = numbered.select(
-        (max_key + F.col("_pos")).cast("bigint").alias("CustomerKey"),
-        "CustomerId",
-        *attrs,
-        F.date_add("_last_day", 1).alias("ValidFrom"),
-        F.lit(None).cast("date").alias("ValidTo"),
-        F.lit(True).alias("IsCurrent"),
-    )
-    closing = changed.where(F.col("_cur_key").isNotNull()).select("CustomerId", "_cur_key", "_last_day")
-    newest = F.col("CustomerKey") == F.col("_cur_key")
-    stale = F.col("_cur_key").isNotNull() & F.col("IsCurrent")
-    kept = dim.join(closing, "CustomerId", "left").select(
-        "CustomerKey",
-        "CustomerId",
-        *attrs,
-        "ValidFrom",
-        F.when(newest | (stale & F.col("ValidTo").isNull()), F.col("_last_day")).otherwise(F.col("ValidTo")).alias("ValidTo"),
-        F.when(newest | stale, F.lit(False)).otherwise(F.col("IsCurrent")).alias("IsCurrent"),
-    )
-    return kept.unionByName(opened)

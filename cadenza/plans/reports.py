@@ -226,18 +226,16 @@ def customer_key_lookup(customer: DataFrame) -> DataFrame:
     )
 
 
-def with_single_customer_key(rows: DataFrame, customer: DataFrame) -> DataFrame:
-    """``rows`` with the single CustomerKey of their CustomerId added.
+def require_single_versions(customer: DataFrame, fact: DataFrame) -> None:
+    """Raise if a CustomerId with sales has several versions, and so no single CustomerKey.
 
-    Checked at once, whatever the result is joined to later: raises when one of these rows' CustomerIds has several versions:
-    a business key with several surrogate keys has no single one to pick.
-    Ids that do not occur in ``rows`` are not checked.
+    Only the fact's distinct customer keys are read.  Ids without sales are not checked.
     """
-    lookup = customer_key_lookup(customer)
-    several = lookup.where("Versions > 1").join(rows, "CustomerId", "left_semi").select(F.min("CustomerId")).first()[0]
+    sold = fact.where(F.col("CustomerKey").isNotNull()).select("CustomerKey").distinct()
+    buyers = customer.select("CustomerKey", "CustomerId").join(sold, "CustomerKey", "left_semi").select("CustomerId")
+    several = customer_key_lookup(customer).where("Versions > 1").join(buyers, "CustomerId", "left_semi").select(F.min("CustomerId")).first()[0]
     if several is not None:
         raise ValueError(f"CustomerId has several dimension rows: {several}")
-    return rows.join(lookup.select("CustomerId", "CustomerKey"), "CustomerId", "left").select(*rows.columns, "CustomerKey")
 
 
 def customers_active_in_period(
@@ -250,6 +248,7 @@ def customers_active_in_period(
     has several versions); rows whose key has a sale dated in the period are
     kept, ordered by revenue in the period (not output), then CustomerId.
     """
+    require_single_versions(star.customer, star.fact)
     report = sales_by_customer(star)
     days = Dim(
         star.date.where(F.col("Date").between(date_literal(start), date_literal(end))), "DateKey", (), early=True
@@ -258,7 +257,8 @@ def customers_active_in_period(
     in_period = aggregate_star(
         dated.where(F.col("CustomerKey").isNotNull()), [days], by=["CustomerKey"], measures=[revenue("PeriodAmount")]
     )
-    rows = with_single_customer_key(report, star.customer).join(in_period, "CustomerKey", "inner")
+    keys = star.customer.select("CustomerId", "CustomerKey")
+    rows = report.join(keys, "CustomerId").join(in_period, "CustomerKey")
     ordered = rows.orderBy(F.desc_nulls_last("PeriodAmount"), F.asc_nulls_last("CustomerId"))
     return ordered.select(*report.columns)
 
@@ -286,8 +286,49 @@ def customer_sales_for_period_buyers(
     return rows.orderBy(F.desc_nulls_last("PeriodAmount"), "CustomerId").select(*total.columns)
 
 
+def customers_by_period_revenue(
+    star: Star, start: str | dt.date = "2009-01-01", end: str | dt.date = "2010-12-31"
+) -> DataFrame:
+    """Customers who bought in the period, by their revenue in it, beside their all-time figures.
+
+    All versions of a CustomerId are one customer, shown with the name and
+    country of the version that began last (then the greatest CustomerKey).
+    Ordered by unrounded period revenue, highest first and NULL last, then
+    CustomerId.
+    """
+    customer = [Dim(star.customer, "CustomerKey", ("CustomerId",))]
+    shown = F.max_by(F.struct("FirstName", "LastName", "Country"), F.struct("ValidFrom", "CustomerKey")).alias("shown")
+    latest = star.customer.groupBy("CustomerId").agg(shown).select("CustomerId", "shown.*")
+    total = aggregate_star(
+        star.fact, customer, by=["CustomerId"], measures=[units(), revenue()], distinct="InvoiceId", distinct_name="Invoices"
+    )
+    days = Dim(
+        star.date.where(F.col("Date").between(date_literal(start), date_literal(end))), "DateKey", (), early=True
+    )
+    dated = star.fact_for_years(as_date(start).year, as_date(end).year)
+    in_period = aggregate_star(dated, [days, *customer], by=["CustomerId"], measures=[revenue("InPeriod")])
+    rows = in_period.join(total, "CustomerId").join(latest, "CustomerId")
+    return rows.orderBy(F.desc_nulls_last("InPeriod"), "CustomerId").select(
+        "CustomerId", "FirstName", "LastName", "Country", "Invoices", "Units", cents("Amount").alias("Amount"), cents("InPeriod").alias("PeriodAmount")
+    )
+
+
 # DuckDB SQL over views named after the star tables, computing the same rows.
 
+CUSTOMERS_BY_PERIOD_REVENUE_2009_2010_SQL = """
+WITH shown AS (
+    SELECT CustomerId, FirstName, LastName, Country FROM dim_customer
+    QUALIFY row_number() OVER (PARTITION BY CustomerId ORDER BY ValidFrom DESC, CustomerKey DESC) = 1),
+sale AS (
+    SELECT c.CustomerId, f.*, coalesce(d.Date BETWEEN DATE '2009-01-01' AND DATE '2010-12-31', FALSE) AS inside
+    FROM fact_sales f JOIN dim_customer c ON c.CustomerKey = f.CustomerKey LEFT JOIN dim_date d ON d.DateKey = f.DateKey)
+SELECT CustomerId, any_value(s.FirstName) AS FirstName, any_value(s.LastName) AS LastName, any_value(s.Country) AS Country,
+       count(DISTINCT InvoiceId) AS Invoices, CAST(sum(Quantity) AS BIGINT) AS Units, CAST(sum(LineTotal) AS DECIMAL(14,2)) AS Amount,
+       CAST(sum(LineTotal) FILTER (inside) AS DECIMAL(14,2)) AS PeriodAmount
+FROM sale JOIN shown s USING (CustomerId) GROUP BY CustomerId HAVING bool_or(inside)
+ORDER BY sum(LineTotal) FILTER (inside) DESC NULLS LAST, CustomerId
+"""
+
 CUSTOMER_SALES_FOR_PERIOD_BUYERS_2009_2010_SQL = """
 SELECT c.CustomerId, CAST(COUNT(DISTINCT f.InvoiceId) AS BIGINT) AS Invoices,
        CAST(SUM(f.Quantity) AS BIGINT) AS Units, CAST(SUM(f.LineTotal) AS DECIMAL(14,2)) AS Amount

@@ -85,6 +85,43 @@ DIM_BILLING_LOCATION = _struct(
     ("PostalCode", _S),
 )
 
+CLUB_PURCHASES = _struct(
+    ("PurchaseId", _B),
+    ("CustomerId", _B),
+    ("TrackKey", _B),
+    ("PurchasedOn", _D),
+    ("LineTotal", T.DecimalType(18, 4)),
+)
+
+CUSTOMER_CHANGES = _struct(
+    ("ChangeId", _B),
+    ("CustomerId", _B),
+    ("FirstName", _S),
+    ("LastName", _S),
+    ("Company", _S),
+    ("Email", _S),
+    ("City", _S),
+    ("State", _S),
+    ("Country", _S),
+    ("PostalCode", _S),
+    ("EffectiveFrom", _D),
+    ("ReceivedAt", T.TimestampNTZType()),
+)
+
+SHOP_CUSTOMERS = _struct(
+    ("RecordId", _B),
+    ("Shop", _S),
+    ("FirstName", _S),
+    ("LastName", _S),
+    ("BirthDate", _D),
+    ("Email", _S),
+    ("Phone", _S),
+    ("City", _S),
+    ("Country", _S),
+    ("PostalCode", _S),
+    ("RegisteredOn", _D),
+)
+
 #: Declared schema per table name.
 TABLES: dict[str, T.StructType] = {
     "fact_sales": FACT_SALES,
@@ -92,6 +129,9 @@ TABLES: dict[str, T.StructType] = {
     "dim_track": DIM_TRACK,
     "dim_date": DIM_DATE,
     "dim_billing_location": DIM_BILLING_LOCATION,
+    "club_purchases": CLUB_PURCHASES,
+    "customer_changes": CUSTOMER_CHANGES,
+    "shop_customers": SHOP_CUSTOMERS,
 }
 
 #: The key each dimension is joined on from the fact.

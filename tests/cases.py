@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from cadenza import jobs
-from cadenza.plans import basket, catalog, customers, invoices, publish, quality, reports, timeseries
+from cadenza.plans import anomalies, basket, catalog, club, customers, invoices, people, publish, quality, reports, royalties, timeseries, warehouse
 
 #: name -> (job function, DuckDB SQL, whether row order is part of the result)
 ORACLE_CASES = {
+    "customer_timeline_faults": (jobs.customer_timeline_faults, warehouse.CUSTOMER_TIMELINE_FAULTS_SQL, False),
+    "customers_by_period_revenue": (jobs.customers_by_period_revenue, reports.CUSTOMERS_BY_PERIOD_REVENUE_2009_2010_SQL, True),
+    "revenue_anomalies": (jobs.revenue_anomalies, anomalies.REVENUE_ANOMALIES_SQL, False),
+    "artist_royalty_statements": (jobs.artist_royalty_statements, royalties.ARTIST_ROYALTY_STATEMENTS_SQL, False),
+    "club_member_survival": (jobs.club_member_survival, club.MEMBER_SURVIVAL_SQL, False),
+    "shop_customer_merge": (jobs.shop_customer_merge, people.SHOP_CUSTOMER_MERGE_SQL, False),
     "sales_by_customer": (jobs.sales_by_customer, reports.SALES_BY_CUSTOMER_SQL, False),
     "sales_by_genre": (jobs.sales_by_genre, reports.SALES_BY_GENRE_SQL, False),
     "sales_by_artist": (jobs.sales_by_artist, reports.SALES_BY_ARTIST_SQL, False),

@@ -10,15 +10,26 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-STAR_TABLES = ("fact_sales", "dim_customer", "dim_track", "dim_date", "dim_billing_location")
+TABLES = (
+    "fact_sales",
+    "dim_customer",
+    "dim_track",
+    "dim_date",
+    "dim_billing_location",
+    "club_purchases",
+    "customer_changes",
+    "shop_customers",
+)
 
 
 def duck(folder: str):
-    """A DuckDB connection with one view per star table in ``folder``."""
+    """A DuckDB connection with one view per table in ``folder``."""
     con = duckdb.connect()
-    for name in STAR_TABLES:
+    for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from cadenza.plans import merges, quality
-from cadenza.plans.customers import current_customer_snapshot
 from cadenza.sources import Star
 from tests.oracle import assert_same
 
@@ -29,37 +27,6 @@ def test_incremental_runs_in_any_split_equal_the_clean_fact(spark, sf001, scratc
     assert_same(again, sf001, quality.DEDUPLICATED_FACT_SQL)
 
 
-def test_customer_changes_open_and_close_versions(spark, sf0001):
-    dim = Star(spark, sf0001).customer
-    current = current_customer_snapshot(dim)
-    changed_id, same_id = [r.CustomerId for r in current.orderBy("CustomerId").limit(2).collect()]
-    # A made-up change feed: one customer moves country, one is sent unchanged, one is new.
-    feed = current.where(F.col("CustomerId").isin(changed_id, same_id)).select(
-        "CustomerId",
-        *[
-            (F.when(F.col("CustomerId") == changed_id, F.lit("Atlantis")).otherwise(F.col(a)) if a == "Country" else F.col(a)).alias(a)
-            for a in merges.CUSTOMER_ATTRIBUTES
-        ],
-    )
-    newcomer = spark.createDataFrame(
-        [(999999999, "New", "Person", None, None, None, None, "Peru", None)],
-        "CustomerId bigint, FirstName string, LastName string, Company string, Email string, City string, "
-        "State string, Country string, PostalCode string",
-    )
-    effective = dt.date(2014, 6, 1)
-    out = merges.apply_customer_changes(dim, feed.unionByName(newcomer), effective)
-    assert out.count() == dim.count() + 2
-    assert out.select("CustomerKey").distinct().count() == out.count()
-    versions = {r.CustomerKey: r for r in out.where(F.col("CustomerId") == changed_id).collect()}
-    opened = [v for v in versions.values() if v.ValidFrom == effective]
-    assert len(opened) == 1 and opened[0].Country == "Atlantis" and opened[0].IsCurrent
-    old_current = current.where(F.col("CustomerId") == changed_id).first().CustomerKey
-    assert versions[old_current].ValidTo == effective - dt.timedelta(days=1)
-    assert not versions[old_current].IsCurrent
-    assert out.where(F.col("CustomerId") == same_id).count() == dim.where(F.col("CustomerId") == same_id).count()
-    assert out.where(F.col("CustomerId") == 999999999).count() == 1
-
-
 def test_publishing_twice_replaces_the_outputs(spark, sf0001, scratch):
     from cadenza import jobs
 
@@ -90,18 +57,3 @@ def test_merges_with_compaction_after_every_run(spark, sf001, scratch, monkeypat
     final = merges.merge_new_deliveries(spark, fact, target)
     assert merges.clean_fact_log(spark, target).commits().where("base").count() == 2
     assert_same(final, sf001, quality.DEDUPLICATED_FACT_SQL)
-
-
-def test_changes_leave_one_current_version_and_no_inverted_dates(spark):
-    # A made-up customer with two versions flagged as current, the newer one starting after the change.
-    attrs = ", ".join(f"{a} string" for a in merges.CUSTOMER_ATTRIBUTES)
-    columns = f"CustomerKey bigint, CustomerId bigint, {attrs}, ValidFrom date, ValidTo date, IsCurrent boolean"
-    person = ["Made", "Up", None, None, None, None, "Peru", None]
-    old, new = dt.date(2010, 1, 1), dt.date(2012, 5, 1)
-    dim = spark.createDataFrame([(1, 7, *person, old, None, True), (2, 7, *person, new, None, True), (3, 8, *person, old, None, True)], columns)
-    feed = spark.createDataFrame([(7, *person[:6], "Chile", None), (8, *person)], f"CustomerId bigint, {attrs}")
-    out = {r.CustomerKey: r for r in merges.apply_customer_changes(dim, feed, dt.date(2011, 1, 1)).collect()}
-    assert [k for k, r in out.items() if r.IsCurrent and r.CustomerId == 7] == [4]
-    assert all(r.ValidTo is None or r.ValidFrom <= r.ValidTo for r in out.values())
-    assert out[4].ValidFrom == new + dt.timedelta(days=1) and out[2].ValidTo == new
-    assert out[3].IsCurrent and out[3].ValidTo is None

@@ -20,7 +20,7 @@ def test_matches_duckdb_at_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(ORACLE_CASES))
 def test_matches_duckdb_when_dimensions_count_as_large(spark, data_dir, name, monkeypatch):
     """The same answers when every growing dimension is joined after pre-aggregation."""
-    monkeypatch.setattr(aggregate, "BROADCAST_DIMENSION_ROWS", 0)
+    monkeypatch.setattr(aggregate, "BROADCAST_DIMENSION_BYTES", -1)
     odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables beside the scale folders")

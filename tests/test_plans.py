@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza import jobs
 from cadenza.operators import aggregate
+from cadenza.sources import Star
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -37,7 +41,7 @@ def test_no_python_or_pair_products(spark, sf001, name):
 
 
 def test_large_dimension_is_joined_after_the_fact_is_aggregated(spark, sf001, monkeypatch):
-    monkeypatch.setattr(aggregate, "BROADCAST_DIMENSION_ROWS", 0)
+    monkeypatch.setattr(aggregate, "BROADCAST_DIMENSION_BYTES", -1)
     plan = plan_of(jobs.sales_by_genre(spark, sf001))
     join_at = plan.index("Join")
     assert "HashAggregate" in plan[join_at:], "no aggregate below the join"
@@ -64,3 +68,18 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
     plan = plan_of(jobs.top_artists_per_genre(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_a_dimension_that_has_grown_is_no_longer_broadcast(spark, sf0001, scratch, monkeypatch):
+    for table in ("fact_sales", "dim_track"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    tracks = Star(spark, scratch).track.select("TrackKey", "GenreName")
+    monkeypatch.setattr(aggregate, "BROADCAST_DIMENSION_BYTES", 2 * sum(f.stat().st_size for f in Path(f"{scratch}/dim_track.parquet").glob("*.parquet")))
+    assert aggregate.fits_in_broadcast(tracks)
+    before = {tuple(r) for r in jobs.sales_by_genre(spark, scratch).collect()}
+    more = spark.read.parquet(f"{sf0001}/dim_track.parquet")
+    for i in range(1, 9):  # made-up tracks without sales
+        more.withColumn("TrackKey", F.col("TrackKey") + i * 10**9).write.mode("append").parquet(f"{scratch}/dim_track.parquet")
+    grown = Star(spark, scratch)
+    assert not aggregate.fits_in_broadcast(grown.track)
+    assert {tuple(r) for r in jobs.sales_by_genre(spark, scratch).collect()} == before

@@ -69,12 +69,12 @@ def test_sales_by_customer_and_genre_match_brute_force(spark, rows, attrs):
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(fact_row, max_size=25), attrs=st.lists(customer_attrs, min_size=4, max_size=4))
 def test_pre_aggregated_path_matches_brute_force(spark, rows, attrs):
-    previous = aggregate.BROADCAST_DIMENSION_ROWS
-    aggregate.BROADCAST_DIMENSION_ROWS = 0
+    previous = aggregate.BROADCAST_DIMENSION_BYTES
+    aggregate.BROADCAST_DIMENSION_BYTES = -1
     try:
         _check_customer_and_genre(spark, rows, attrs)
     finally:
-        aggregate.BROADCAST_DIMENSION_ROWS = previous
+        aggregate.BROADCAST_DIMENSION_BYTES = previous
 
 
 def _check_customer_and_genre(spark, rows, attrs):

@@ -37,7 +37,7 @@ def test_hot_customer_is_split_across_tasks(spark, sf001, scratch, monkeypatch):
     for name in ("dim_customer", "dim_track", "dim_date", "dim_billing_location"):
         spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
 
-    monkeypatch.setattr(aggregate, "BROADCAST_DIMENSION_ROWS", 0)
+    monkeypatch.setattr(aggregate, "BROADCAST_DIMENSION_BYTES", -1)
     previous = {k: spark.conf.get(k, None) for k in SKEW_CONF}
     for k, v in SKEW_CONF.items():
         spark.conf.set(k, v)
