@@ -8,7 +8,9 @@ that of its most toxic window; windows overlap and cover the whole text.
 
 Labels say that a document is toxic, not where.  Training therefore goes back
 and forth between finding each training document's most toxic window under the
-current network and fitting the network to those windows.  It runs in numpy on
+current network and fitting the network to those windows.  It sets out from the
+words and character sequences found in more toxic documents than chance
+explains: they point at the first windows, and their vectors start apart.  It runs in numpy on
 a sample of fixed size; scoring runs on Spark over all documents.
 """
 
@@ -165,15 +167,41 @@ class Network:
             windows, text = words.windows()
             vectors = self.vectors(words)
             logit = np.concatenate([self.logits(vectors, windows[i : i + 2048]) for i in range(0, len(windows), 2048)])
+            logit[windows[:, 0] < 0] = -10  # no words, nothing toxic
             out[lo:hi] = np.maximum.reduceat(logit, np.searchsorted(text, np.arange(hi - lo)))
         return out - self.offset
 
 
+def _document_shares(text: np.ndarray, feature: np.ndarray, size: int, labels: np.ndarray) -> np.ndarray:
+    """How far each feature's share of toxic documents lies beyond chance, from -1 to 1.
+
+    The difference of the shares is measured in standard errors; up to three
+    are expected among thousands of features and count as none.
+    """
+    pairs = np.unique(text * size + feature)
+    toxic = labels[pairs // size] == 1
+    held = [np.bincount(pairs[toxic == side] % size, minlength=size) for side in (True, False)]
+    n = [max(int((labels == v).sum()), 1) for v in (1, 0)]
+    share = (held[0] + held[1] + 1) / (sum(n) + 2)
+    z = (held[0] / n[0] - held[1] / n[1]) / np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
+    return (np.sign(z) * np.clip((np.abs(z) - 3) / 3, 0, 1)).astype(np.float32)
+
+
+def _set_out(net: Network, words: Words, labels: np.ndarray) -> None:
+    """Start the first coordinate of every vector from the documents that hold its feature."""
+    text = np.repeat(np.arange(len(labels)), words.counts)
+    net.p["words"][:, 0] = _document_shares(text, words.word[words.index], WORDS, labels)
+    sizes = words.sizes[words.index]
+    first = np.cumsum(sizes) - sizes
+    gram = words.gram[np.arange(int(sizes.sum())) - np.repeat(first, sizes) + np.repeat(words.edges[words.index], sizes)]
+    net.p["grams"][:, 0] = _document_shares(np.repeat(text, sizes), gram, GRAMS, labels)
+
+
 def train(texts: list[str | None], labels: np.ndarray, rounds: int = 8, batch: int = 96, rate: float = 0.01, decay: float = 0.003, seed: int = 0) -> Network:
     """Fit a network to texts labelled 0 or 1 by Adam; the cut between the classes is set where it errs least."""
     net = Network(seed)
-    if labels.min(initial=1) == labels.max(initial=0):
-        net.offset = 30.0 if not labels.any() else -30.0
+    if not (labels == 1).any() or not (labels == 0).any():
+        net.offset = -30.0 if labels.any() else 30.0
         return net
     rng = np.random.default_rng(seed)
     mean = {k: np.zeros_like(v) for k, v in net.p.items()}
@@ -181,16 +209,17 @@ def train(texts: list[str | None], labels: np.ndarray, rounds: int = 8, batch: i
     all_words = Words(texts)
     windows, text = all_words.windows()
     first = np.searchsorted(text, np.arange(len(texts)))
-    single = np.diff(first, append=len(text)) == 1
-    positive, negative = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+    pools = [np.flatnonzero(labels == v) for v in (1, 0)]
+    _set_out(net, all_words, labels)
     step = 0
     for turn in range(rounds):
         vectors = net.vectors(all_words)
-        logit = np.concatenate([net.logits(vectors, windows[i : i + 4096]) for i in range(0, len(windows), 4096)])
+        if turn:
+            logit = np.concatenate([net.logits(vectors, windows[i : i + 4096]) for i in range(0, len(windows), 4096)])
+        else:
+            logit = np.append(vectors[:, 0], np.float32(-9))[windows].max(axis=1)  # a window's most telling word
         order = np.lexsort((-logit, text))
         chosen = order[first]  # each text's highest-scoring window
-        pools = [np.flatnonzero((labels == v) & (single | (turn > 1))) for v in (1, 0)]
-        pools = [pool if len(pool) else full for pool, full in zip(pools, (positive, negative))]
         for _ in range(60):
             picked = np.concatenate([rng.choice(pool, batch // 2) for pool in pools])
             at = chosen[picked]
@@ -234,20 +263,25 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int = 5, sample: int = 1500,
     """Train on at most ``sample`` labelled texts of each class, of 1 to ``longest`` characters.
 
     Short texts tie a label to few windows.  Documents whose crc32(doc_id)
-    modulo ``folds`` is 0 are held out.  The sample is the same on every run:
-    the rows with the smallest hashes of doc_id.
+    modulo ``folds`` is 0 are held out.  The labels alone decide which texts
+    are read, those with the smallest hashes of doc_id, so only these leave
+    storage and every run picks the same.  An id with both labels counts as
+    toxic.  Without any labels no text is toxic.
     """
-    marked = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    short = docs.select("doc_id", "text").where(~_held_out(folds) & F.length("text").between(1, longest))
-    known = short.join(marked, "doc_id").select("text", "toxic", F.xxhash64("doc_id").alias("order"))
-    rows = [r for v in (0, 1) for r in known.where(F.col("toxic") == v).orderBy("order", "text").limit(sample).collect()]
-    return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], int))
+    usable = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").where(~_held_out(folds)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    toxic: dict[int, int] = {}
+    for value in (0, 1):  # at most ``sample`` ids each
+        toxic |= {r["doc_id"]: value for r in usable.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()}
+    chosen = docs.sparkSession.createDataFrame(list(toxic.items()), "doc_id bigint, toxic int")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where(F.length("text").between(1, longest))
+    rows = sorted(tuple(r) for r in texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").distinct().collect())
+    return train([r[1] for r in rows], np.array([r[2] for r in rows], int))
 
 
 def toxicity_scores(docs: DataFrame, network: Network, folds: int = 5) -> DataFrame:
     """Every document's toxicity: doc_id, held_out (not used for training), score from 0 to 1, predicted (score >= 0.5).
 
-    A NULL or empty text is scored as a window without words.  Repeated rows
+    A text without words, NULL or not, scores near 0 unless all labelled texts are toxic.  Repeated rows
     give repeated results; a NULL doc_id stays NULL and counts as not held out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
