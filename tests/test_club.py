@@ -31,7 +31,7 @@ def test_sequences_equal_going_through_all_members(spark):
     rng = random.Random(5)
     genres = ["Rock", "Jazz", "Pop", "Blues", "Soul", None]
     track = spark.createDataFrame([(i, i, "t", "a", "x", g, "m", None, 1, None) for i, g in enumerate(genres)], DIM_TRACK)
-    rows = [(c, rng.choice([*range(6), 99, None]), rng.randint(0, 6)) for c in range(80) for _ in range(rng.randint(0, 9))]
+    rows = [(c, rng.choice([*range(6), 99, None]), rng.randint(0, 25)) for c in range(80) for _ in range(rng.randint(0, 14))]
     got = {tuple(r.genres): (r.members, r.support) for r in club.genre_adoption_sequences(purchases(spark, rows), track, "0.045", 3).collect()}
     taken: dict[int, dict[str, int]] = {}
     for c, t, d in rows:
