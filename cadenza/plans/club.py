@@ -86,5 +86,6 @@ WITH member AS (
     FROM club_purchases WHERE PurchasedOn <= DATE '2013-12-31' GROUP BY CustomerId),
 steps AS (
     SELECT days, (SELECT count(*) FROM member o WHERE o.days >= m.days) AS at_risk, count(*) AS lapsed FROM member m WHERE gone GROUP BY days)
-SELECT days, at_risk, lapsed, product(1 - lapsed / at_risk) OVER (ORDER BY days) AS survival FROM steps
+SELECT days, at_risk, lapsed, product(1 - lapsed / at_risk) OVER (ORDER BY days) AS survival
+FROM steps
 """

@@ -236,7 +236,9 @@ JOIN dim_track t ON t.TrackKey = f.TrackKey
 JOIN dim_date d ON d.DateKey = f.DateKey
 JOIN address a ON a.BillingLocationKey = f.BillingLocationKey
 LEFT JOIN dim_customer v ON v.CustomerId = c.CustomerId AND v.ValidFrom <= d.Date AND (v.ValidTo IS NULL OR v.ValidTo >= d.Date)
-QUALIFY row_number() OVER (PARTITION BY f.InvoiceLineId ORDER BY v.ValidFrom DESC NULLS LAST, v.CustomerKey DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY f.InvoiceLineId ORDER BY v.ValidFrom DESC NULLS LAST, v.CustomerKey DESC
+) = 1
 """
 
 CUSTOMER_TIMELINE_FAULTS_SQL = """
