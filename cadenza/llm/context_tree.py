@@ -5,86 +5,141 @@ one end byte.  Every byte is eight binary decisions; for each decision and
 each context of the preceding 0 to ``depth`` bytes a Krichevsky-Trofimov
 estimate is formed from the counts of the training documents, and the
 estimates of all depths are mixed with the weights of context-tree weighting,
-which follow from the same counts.  The result is a proper distribution over
-texts; minus its logarithm is the text's code length.
-
-Counting is a Spark aggregation over all training text.  The tree keeps the
-``contexts`` most frequent contexts of each depth (its size is a parameter, so
-the model has a fixed size wherever it is sent); at every kept context the
-contexts below it that are not kept share one node, so no count is lost.
-
-Beside the tree, a unigram baseline with add-one smoothing is summed over each
-document's words with the corpus count of every word (see ``word_sums``).
+which follow from the same counts.  Where a longer context was never met with
+a decision, the path ends and the longest one met decides.  The result is a
+proper distribution over texts; minus its logarithm is the text's code length.
+
+Every context of the corpus counts, so the tree grows with it and stays on the
+cluster:
+
+1. documents are stored in blocks of a few megabytes, and each block lists its
+   distinct grams (a byte and its context) and words, with their occurrences
+   in training documents;
+2. these are added up over all blocks.  A code holds the nearest byte first,
+   so the contexts that end in the same two bytes form one branch of the tree,
+   which a single task weighs.  Only the trunk above the branches, whose size
+   the alphabet bounds, passes through the driver;
+3. each block gets back one number per distinct gram and word, and sums them
+   over its texts.
+
+Words serve a unigram baseline with add-one smoothing.  A frequent word or
+gram has one entry per block, and no task holds all its entries.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.hashing import text_slices
+from cadenza.llm.hashing import segment_hashes, stream, text_slices
 from cadenza.llm.storage import stored
-from cadenza.llm.word_sums import corpus_totals, finish, word_sums
 
 END = b"\n"
-#: Characters of text whose byte contexts are sorted at a time.
-BLOCK_CHARS = 3_000_000
+#: Bytes of text in a block, and characters of it worked on at a time.
+BLOCK_BYTES = 16_000_000
+SLICE_CHARS = 3_000_000
+#: Context bytes that tell the branches of the tree apart.
+TRUNK = 2
+#: Grams of whole branches weighed at a time.
+BRANCH_GRAMS = 400_000
+#: Stands in the place of a word's second hash where an entry is a gram.
+GRAM = -1
+
+_SECOND_HASH = stream(8, 256)
+
+
+def _joined(texts: list[str | None], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes of all texts with ``depth`` end bytes around each, bytes per text with one end, words per text)."""
+    words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
+    parts = [b" ".join(w) for w in words]
+    pad = END * depth
+    data = np.frombuffer(pad + pad.join(parts) + pad, np.uint8)
+    return data, np.fromiter(map(len, parts), np.int64, len(parts)) + 1, np.fromiter(map(len, words), np.int64, len(words))
 
 
-def in_fold(doc_id: int | None, folds: int, fold: int) -> bool:
-    """Whether a document belongs to a fold: crc32 of its id as text, modulo ``folds``; NULL ids belong to none."""
-    return doc_id is not None and zlib.crc32(str(doc_id).encode()) % folds == fold
+def _grams(data: np.ndarray, lengths: np.ndarray, depth: int) -> np.ndarray:
+    """Code of every byte of the texts: the ``depth`` bytes before it, nearest first, then the byte."""
+    codes = data[depth:].astype(np.int64)
+    for back in range(1, depth + 1):
+        codes |= data[depth - back : len(data) - back].astype(np.int64) << 8 * (depth - back + 1)
+    gaps = np.repeat(np.arange(len(lengths)) * (depth - 1), lengths)
+    return codes[np.arange(len(gaps)) + gaps]
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").lower().split()
+def _word_keys(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of every word, the second one not negative."""
+    inside = np.concatenate([[False], (data != 32) & (data != END[0]), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    second = segment_hashes(_SECOND_HASH[data], edges[0::2], edges[1::2])
+    return segment_hashes(data, edges[0::2], edges[1::2]).view(np.int64), (second >> np.uint64(1)).view(np.int64)
 
 
-def _contexts(texts: list[list[bytes]], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """(code of each byte with the ``depth`` bytes before it, bytes per text); the last byte of a text is its end."""
-    parts = [b" ".join(words) for words in texts]
-    pad = END * depth
-    data = np.frombuffer(pad + pad.join(parts) + pad, np.uint8)
-    lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
-    starts = depth + np.cumsum(lengths + depth - 1) - (lengths + depth - 1)
-    at = np.arange(int(lengths.sum())) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    codes = np.zeros(len(data), np.int64)
-    for back in range(depth, -1, -1):
-        codes[depth:] = codes[depth:] << 8 | data[depth - back : len(data) - back]
-    return codes[at], lengths
+def _in_blocks(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
+    """block, doc_id, trained, text: successive documents share a block until it is full."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, before = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+            start = before + np.cumsum(size) - size
+            before += int(size.sum())
+            yield pa.RecordBatch.from_arrays([pa.array(first + start // BLOCK_BYTES), *batch.columns], names=["block", *batch.schema.names])
+
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(fold != held_out, F.lit(True)).alias("trained"), "text")
+    return rows.mapInArrow(run, "block bigint, doc_id bigint, trained boolean, text string")
+
 
+def _added(keys: np.ndarray, checks: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, at, index = np.unique(keys, return_index=True, return_inverse=True)
+    return keys, checks[at], np.bincount(index, weights=n, minlength=len(keys)).astype(np.int64)
 
-def context_counts(docs: DataFrame, trained: Callable[[int | None], bool], depth: int) -> DataFrame:
-    """How often each byte follows each context of ``depth`` bytes in the training documents: gram, n."""
+
+def block_entries(texts: DataFrame, depth: int) -> DataFrame:
+    """The distinct grams and words of each block: block, key, check, and n, how often they occur in training documents.
+
+    ``check`` is ``GRAM`` or a word's second hash; the end of a text, counted as a word, has 0 in both.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        current, grams, words = None, [], []
 
-        def merge() -> tuple[np.ndarray, np.ndarray]:
-            grams, index = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
-            return grams, np.bincount(index, weights=np.concatenate([n for _, n in held])).astype(np.int64)
+        def entries() -> Iterator[pa.RecordBatch]:
+            for parts in (grams, words):
+                columns = _added(*map(np.concatenate, zip(*parts)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), current)), *map(pa.array, columns)], names=["block", "key", "check", "n"])
 
         for batch in batches:
-            own = [t for t, i in zip(batch.column("text").to_pylist(), batch.column("doc_id").to_pylist()) if trained(i)]
-            for lo, hi in text_slices(own, BLOCK_CHARS):
-                codes, _ = _contexts([_words(t) for t in own[lo:hi]], depth)
-                held.append(np.unique(codes, return_counts=True))
-                if len(held) > 8:
-                    held = [merge()]
-                if len(held[0][0]) > 4_000_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in merge()], names=["gram", "n"])
-                    held = []
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in merge()], names=["gram", "n"])
-
-    counted = docs.select("doc_id", "text").mapInArrow(run, "gram bigint, n bigint")
-    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
+            block = batch.column("block").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
+            for start, end in zip(edges, edges[1:]):
+                if start == end:
+                    continue
+                if current is not None and block[start] != current:
+                    yield from entries()
+                    grams, words = [], []
+                current = block[start]
+                own = batch.column("text").slice(start, end - start).to_pylist()
+                trained = batch.column("trained").slice(start, end - start).to_numpy(zero_copy_only=False).astype(np.int64)
+                for lo, hi in text_slices(own, SLICE_CHARS):
+                    data, lengths, n_words = _joined(own[lo:hi], depth)
+                    codes = _grams(data, lengths, depth) << 1 | np.repeat(trained[lo:hi], lengths)
+                    codes.sort()
+                    first = np.flatnonzero(np.diff(codes >> 1, prepend=-1))
+                    grams.append((codes[first] >> 1, np.full(len(first), GRAM), np.add.reduceat(codes & 1, first)))
+                    words.append(_added(*_word_keys(data), np.repeat(trained[lo:hi], n_words)))
+                    words.append((np.zeros(1, np.int64), np.zeros(1, np.int64), trained[lo:hi].sum(keepdims=True)))
+        if current is not None:
+            yield from entries()
+
+    return texts.mapInArrow(run, "block bigint, key bigint, check bigint, n bigint")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -101,138 +156,134 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def _decisions(byte_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of zeros and ones at the 255 binary decisions, from counts of the 256 bytes, per context."""
-    rows = len(byte_counts)
-    levels = [byte_counts.reshape(rows, 2 ** (bit + 1), -1).sum(axis=2) for bit in range(8)]
-    return np.concatenate([x[:, 0::2] for x in levels], axis=1), np.concatenate([x[:, 1::2] for x in levels], axis=1)
+class Nodes(NamedTuple):
+    """Contexts of one depth at one of a byte's eight decisions.
 
+    A key is the context followed by the bits decided before.  ``log_p`` is the
+    weighted log probability of all that was counted at and below a node,
+    ``weight`` the share of the node's own estimate in it.
+    """
 
-def _log_bytes(p_one: np.ndarray) -> np.ndarray:
-    """log10 of the 256 bytes' probabilities from those of a one at the 255 decisions."""
-    out = np.zeros((len(p_one), 1))
-    at = 0
-    for bit in range(8):
-        p = p_one[:, at : at + 2**bit]
-        at += 2**bit
-        out = np.stack([out + np.log10(1 - p), out + np.log10(p)], axis=2).reshape(len(p_one), -1)
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    log_p: np.ndarray
+    weight: np.ndarray
+
+    @property
+    def estimate(self) -> np.ndarray:
+        """Chance of a one."""
+        return (self.ones + 0.5) / (self.zeros + self.ones + 1)
+
+
+def _leaves(grams: np.ndarray, n: np.ndarray, bit: int) -> tuple[Nodes, np.ndarray]:
+    """The deepest nodes at decision ``bit`` and the node of each of the sorted grams."""
+    keys = grams >> 8 - bit
+    new = np.diff(keys, prepend=-1) != 0
+    first = np.flatnonzero(new)
+    ones = np.add.reduceat(n * (grams >> 7 - bit & 1), first).astype(np.float64)
+    zeros = np.add.reduceat(n, first) - ones
+    return Nodes(keys[first], zeros, ones, _log_estimate(zeros, ones), np.ones(len(first))), np.cumsum(new) - 1
+
+
+def _shorter(nodes: Nodes, bit: int) -> tuple[Nodes, np.ndarray]:
+    """The nodes whose contexts lack the farthest byte, and which of them each node belongs to."""
+    keys, up = np.unique(nodes.keys >> bit + 8 << bit | nodes.keys & 2**bit - 1, return_inverse=True)
+    zeros, ones, below = (np.bincount(up, weights=x, minlength=len(keys)) for x in (nodes.zeros, nodes.ones, nodes.log_p))
+    own = _log_estimate(zeros, ones)
+    log_p = np.logaddexp(own, below) - np.log(2)
+    return Nodes(keys, zeros, ones, log_p, np.exp(own - np.log(2) - log_p)), up
+
+
+def _climb(nodes: Nodes, bit: int, steps: int) -> list[tuple[Nodes, np.ndarray | None]]:
+    """``nodes`` and those of up to ``steps`` bytes less, each with its nodes' places among the next ones."""
+    path = []
+    for _ in range(steps):
+        above, up = _shorter(nodes, bit)
+        path.append((nodes, up))
+        nodes = above
+    return [*path, (nodes, None)]
+
+
+def _descend(path: list[tuple[Nodes, np.ndarray | None]], passed: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Carry the chance of a one settled by shorter contexts, and the share left open, down to the path's first nodes."""
+    for (nodes, up), (above, _) in zip(path[-2::-1], path[::-1]):
+        settled = passed + share * above.estimate
+        met = nodes.zeros + nodes.ones > 0
+        passed = np.where(met, (passed + share * above.weight * above.estimate)[up], settled[up])
+        share = np.where(met, (share * (1 - above.weight))[up], 0.0)
+    return passed, share
+
+
+def branch_tops(grams: np.ndarray, n: np.ndarray, depth: int) -> list[Nodes]:
+    """For each decision the nodes where whole branches, given by their sorted grams, meet the trunk."""
+    return [_climb(_leaves(grams, n, bit)[0], bit, depth - TRUNK)[-1][0] for bit in range(8)]
+
+
+def trunk(tops: list[Nodes]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each decision: keys of the branches' tops, what shorter contexts settle there, and the share they leave."""
+    out = []
+    for bit, nodes in enumerate(tops):
+        path = _climb(nodes, bit, TRUNK)
+        roots = len(path[-1][0].keys)
+        out.append((nodes.keys, *_descend(path, np.zeros(roots), np.ones(roots))))
     return out
 
 
-@dataclass
-class ContextTree:
-    """Kept contexts by depth (sorted codes), the row of each in ``log10``, and the log10 probability of every byte there."""
-
-    contexts: list[np.ndarray]
-    rows: list[np.ndarray]
-    log10: np.ndarray
-
-    @classmethod
-    def fit(cls, levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """``levels[d]``: (codes of a kept context of d bytes and its next byte, counts); parents of kept contexts are kept."""
-        contexts, counts = [], []
-        for grams, n in levels:
-            kept, row = np.unique(grams >> 8, return_inverse=True)
-            table = np.zeros((len(kept), 256))
-            np.add.at(table, (row, grams & 255), n)
-            contexts.append(kept)
-            counts.append(table)
-        if not len(contexts[0]):
-            contexts[0], counts[0] = np.zeros(1, np.int64), np.zeros((1, 256))
-        depth = len(levels) - 1
-        parents = [None] + [np.searchsorted(contexts[d - 1], contexts[d] & (256 ** (d - 1) - 1)) for d in range(1, depth + 1)]
-        weight: list[np.ndarray] = [np.ones(0)] * (depth + 1)  # of a context's own estimate against those below it
-        rest: list[np.ndarray] = [np.ones(0)] * (depth + 1)  # chance of a one where the longer context is not kept
-        below = None
-        for d in range(depth, -1, -1):
-            zeros, ones = _decisions(counts[d])
-            own = _log_estimate(zeros, ones)
-            if d == depth or not len(contexts[d + 1]):
-                weight[d], rest[d], total = np.ones_like(own), np.full_like(own, 0.5), own
-            else:
-                others = counts[d].copy()
-                np.subtract.at(others, parents[d + 1], counts[d + 1])
-                other_zeros, other_ones = _decisions(np.maximum(others, 0))
-                split = _log_estimate(other_zeros, other_ones)
-                np.add.at(split, parents[d + 1], below)
-                total = np.logaddexp(own, split) - np.log(2)
-                weight[d] = np.exp(own - np.log(2) - total)
-                rest[d] = (other_ones + 0.5) / (other_zeros + other_ones + 1)
-            below = total
-        # A kept context predicts by its path from the root: at each depth its own estimate, or else the next depth's.
-        rows, tables, first = [], [], 0
-        path: list[np.ndarray] = []
-        for d in range(depth + 1):
-            zeros, ones = _decisions(counts[d])
-            own = weight[d] * (ones + 0.5) / (zeros + ones + 1)
-            left = 1 - weight[d]
-            if d:
-                passed, share = path
-                own, left = passed[parents[d]] + share[parents[d]] * own, share[parents[d]] * left
-            path = [own, left]
-            tables.append(_log_bytes(np.clip(own + left * rest[d], 1e-12, 1 - 1e-12)).astype(np.float32))
-            rows.append(np.arange(first, first + len(contexts[d])))
-            first += len(contexts[d])
-        return cls(contexts, rows, np.concatenate(tables))
-
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """log10 probability of each text."""
-        depth = len(self.contexts) - 1
-        codes, lengths = _contexts(texts, depth)
-        order = np.argsort(codes)
-        ordered = codes[order]
-        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-        grams = ordered[new]
-        row = np.zeros(len(grams), np.int64)
-        open_ = np.arange(len(grams))  # those whose context of the depth before is kept
-        for d in range(1, depth + 1):
-            if not len(self.contexts[d]):
-                break
-            context = grams[open_] >> 8 & (256**d - 1)
-            at = np.minimum(np.searchsorted(self.contexts[d], context), len(self.contexts[d]) - 1)
-            found = self.contexts[d][at] == context
-            open_, at = open_[found], at[found]
-            row[open_] = self.rows[d][at]
-        value = self.log10[row, grams & 255].astype(np.float64)
-        each = np.empty(len(codes))
-        each[order] = value[np.cumsum(new) - 1]
-        return np.add.reduceat(each, np.cumsum(lengths) - lengths)
-
-
-def fit_tree(docs: DataFrame, trained: Callable[[int | None], bool], depth: int = 5, contexts: int = 16384) -> ContextTree:
-    """Count all training text and build the tree of the ``contexts`` most frequent contexts of each depth."""
-    level = stored(context_counts(docs, trained, depth), "context-counts")
-    by_depth = [level]
-    for d in range(depth - 1, -1, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit(256 ** (d + 1) - 1))
-        level = level.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n"))
-        by_depth.append(level)
-    kept_levels: list[tuple[np.ndarray, np.ndarray]] = []
-    above = None
-    for d, grams in enumerate(reversed(by_depth)):
-        context = F.shiftright("gram", 8)
-        if d:
-            top = grams.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
-            parent = F.col("context").bitwiseAND(F.lit(256 ** (d - 1) - 1))
-            top = top.join(F.broadcast(above), parent == F.col("parent"), "left_semi")
-            top = top.orderBy(F.desc("total"), "context").limit(contexts).select("context")
-            kept = top.toPandas()["context"].to_numpy(np.int64)
-            above = docs.sparkSession.createDataFrame([(int(c),) for c in kept], "parent bigint")
-            grams = grams.join(F.broadcast(above), context == F.col("parent"), "left_semi")
-        else:
-            above = docs.sparkSession.createDataFrame([(0,)], "parent bigint")
-        table = grams.select("gram", "n").toPandas()
-        kept_levels.append((table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.float64)))
-    return ContextTree.fit(kept_levels)
-
-
-_SCHEMA = pa.schema(
-    [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
-)
-_DDL = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-
-
-def text_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, depth: int = 5, contexts: int = 16384) -> DataFrame:
+def log_probabilities(grams: np.ndarray, n: np.ndarray, depth: int, above: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """log10 probability of each gram's byte in its context; ``grams`` are sorted and make up whole branches."""
+    total = np.zeros(len(grams))
+    for bit, (keys, passed, share) in enumerate(above):
+        leaves, leaf = _leaves(grams, n, bit)
+        path = _climb(leaves, bit, depth - TRUNK)
+        at = np.searchsorted(keys, path[-1][0].keys)
+        passed, share = _descend(path, passed[at], share[at])
+        one = passed + share * leaves.estimate
+        total += np.log10(np.where(grams >> 7 - bit & 1, one[leaf], 1 - one[leaf]))
+    return total
+
+
+def _branches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(grams, counts) of whole branches from batches sorted by gram."""
+    held: list[np.ndarray] = []
+    shift = 8 * (depth - TRUNK + 1)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(np.array([batch.column("key").to_numpy(), batch.column("n").to_numpy()]))
+        if sum(h.shape[1] for h in held) > BRANCH_GRAMS:
+            rows = np.concatenate(held, axis=1)
+            cut = int(np.searchsorted(rows[0], rows[0, -1] >> shift << shift))
+            if cut:
+                yield rows[0, :cut], rows[1, :cut]
+            held = [rows[:, cut:]]
+    if held:
+        yield tuple(np.concatenate(held, axis=1))
+
+
+def gram_values(grams: DataFrame, depth: int) -> DataFrame:
+    """key and value, the log10 probability of its byte, of all grams (key, n)."""
+    branch = F.shiftright("key", 8 * (depth - TRUNK + 1))
+    grams = grams.select("key", "n").repartition(branch).sortWithinPartitions("key")
+
+    def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _branches(batches, depth):
+            for bit, nodes in enumerate(branch_tops(keys, n, depth)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(nodes.keys), bit, np.int32)), *map(pa.array, nodes[:4])], names=["bit", *Nodes._fields[:4]])
+
+    found = grams.mapInArrow(tops, "bit int, keys bigint, zeros double, ones double, log_p double").toArrow().sort_by([("bit", "ascending"), ("keys", "ascending")])
+    by_bit = [found.filter(pc.equal(found["bit"], bit)) for bit in range(8)]
+    joints = [Nodes(*(t[c].to_numpy() for c in Nodes._fields[:4]), np.ones(len(t))) for t in by_bit]
+    above = grams.sparkSession.sparkContext.broadcast(trunk(joints))
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _branches(batches, depth):
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(log_probabilities(keys, n, depth, above.value))], names=["key", "value"])
+
+    return grams.mapInArrow(values, "key bigint, value double")
+
+
+def text_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, depth: int = 5) -> DataFrame:
     """log10 probability of every text by the context tree, beside an add-one unigram baseline.
 
     The models learn from all documents whose crc32(doc_id) modulo ``folds``
@@ -240,30 +291,45 @@ def text_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, depth: int =
     held_out, n_tokens (words and one end), n_known (tokens met in training),
     train_tokens, base_score, score.  A NULL text counts as empty: one token,
     the end.  Repeated rows are counted and scored as often as they occur.
+    Without training documents every decision is even; an empty table gives
+    an empty result.  ``depth`` is 2 to 6 bytes.
     """
-
-    def trained(doc_id: int | None) -> bool:
-        return not in_fold(doc_id, folds, held_out)
-
-    tree = docs.sparkSession.sparkContext.broadcast(fit_tree(docs, trained, depth, contexts))
-
-    def read(texts, ids):
-        words = [_words(t) for t in texts]
-        scores = np.concatenate([tree.value.score(words[lo:hi]) for lo, hi in text_slices(texts, BLOCK_CHARS)])
-        learned = np.array([trained(i) for i in ids], np.float64)
-        for own in words:
-            own.append(END)
-        return words, [np.fromiter(map(len, words), np.float64, len(words)), 1 - learned, scores], learned
-
-    def weigh(_: pa.Array, counts: np.ndarray) -> list[np.ndarray]:
-        return [np.log10(counts + 1), (counts > 0).astype(np.float64)]
-
-    sums = stored(word_sums(docs, read, weigh), "word-sums")
-    tokens, distinct = corpus_totals(sums)
-
-    def result(kept, total):
-        size, held, scores = kept
-        base = total[0] - size * np.log10(tokens + distinct + 1)
-        return [held > 0, size.astype(np.int64), np.rint(total[1]).astype(np.int64), np.full(len(size), tokens), base, scores]
-
-    return finish(sums, 2, result, _SCHEMA, _DDL)
+    texts = stored(_in_blocks(docs, folds, held_out), "text-blocks")
+    entries = stored(block_entries(texts, depth), "block-entries")
+    counts = stored(entries.groupBy("key", "check").agg(F.sum("n").alias("n")), "corpus-counts")
+    is_gram = F.col("check") == GRAM
+    totals = counts.where(~is_gram).agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    tokens, distinct = int(totals[0] or 0), int(totals[1])
+
+    words = counts.where(~is_gram).select("key", "check", F.col("n").cast("double").alias("value"))
+    grams = gram_values(counts.where(is_gram), depth).select("key", F.lit(GRAM).cast("bigint").alias("check"), "value")
+    known = entries.select("block", "key", "check").join(grams.union(words), ["key", "check"])
+    known = known.select("block", "key", is_gram.alias("is_gram"), "value")
+
+    def score(block: pa.Table, values: pa.Table) -> pa.Table:
+        def table(kind: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+            own = values.filter(kind)
+            keys = own["key"].to_numpy()
+            order = np.argsort(keys)
+            return keys[order], own["value"].to_numpy()[order]
+
+        gram_keys, log_p = table(values["is_gram"])
+        word_keys, count = table(pc.invert(values["is_gram"]))
+        ends = count[np.searchsorted(word_keys, 0)]
+        own = block["text"].to_pylist()
+        out = []
+        for lo, hi in text_slices(own, SLICE_CHARS):
+            data, lengths, n_words = _joined(own[lo:hi], depth)
+            codes, index = np.unique(_grams(data, lengths, depth), return_inverse=True)
+            each = log_p[np.searchsorted(gram_keys, codes)][index]
+            seen = count[np.searchsorted(word_keys, _word_keys(data)[0])]
+            seen = np.insert(seen, np.cumsum(n_words), ends)  # every text's end follows its words
+            first = np.cumsum(n_words + 1) - n_words - 1
+            base = np.add.reduceat(np.log10((seen + 1) / (tokens + distinct + 1)), first)
+            out.append((n_words + 1, np.add.reduceat((seen > 0).astype(np.int64), first), base, np.add.reduceat(each, np.cumsum(lengths) - lengths)))
+        n_tokens, n_known, base, scores = map(np.concatenate, zip(*out))
+        columns = [block["doc_id"], pc.invert(block["trained"]), n_tokens, n_known, np.full(len(own), tokens), base, scores]
+        return pa.table(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    ddl = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, ddl)
