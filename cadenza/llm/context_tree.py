@@ -283,7 +283,7 @@ def gram_values(grams: DataFrame, depth: int) -> DataFrame:
     return grams.mapInArrow(values, "key bigint, value double")
 
 
-def text_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, depth: int = 5) -> DataFrame:
+def text_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, depth: int = 6) -> DataFrame:
     """log10 probability of every text by the context tree, beside an add-one unigram baseline.
 
     The models learn from all documents whose crc32(doc_id) modulo ``folds``
