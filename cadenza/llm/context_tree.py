@@ -14,7 +14,8 @@ cluster:
 
 1. documents are stored in blocks of a few megabytes, and each block lists its
    distinct grams (a byte and its context) and words, with their occurrences
-   in training documents;
+   in training documents.  Grams travel as packed arrays, one per block and
+   bucket, since a block has hundreds of thousands;
 2. these are added up over all blocks.  A code holds the nearest byte first,
    so the contexts that end in the same two bytes form one branch of the tree,
    which a single task weighs.  Only the trunk above the branches, whose size
@@ -23,7 +24,8 @@ cluster:
    over its texts.
 
 Words serve a unigram baseline with add-one smoothing.  A frequent word or
-gram has one entry per block, and no task holds all its entries.
+gram has one entry per block, and no task holds all its entries: they stream
+past the values of their bucket.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.hashing import segment_hashes, stream, text_slices
+from cadenza.llm.hashing import mix, segment_hashes, stream, text_slices
 from cadenza.llm.storage import stored
 
 END = b"\n"
@@ -49,8 +51,23 @@ SLICE_CHARS = 3_000_000
 TRUNK = 2
 #: Grams of whole branches weighed at a time.
 BRANCH_GRAMS = 400_000
-#: Stands in the place of a word's second hash where an entry is a gram.
-GRAM = -1
+#: A block's table: its texts (``trained`` is set), its grams by bucket, and its words (``word`` is set).
+#: A word is two hashes; the end of a text, counted as a word, has 0 in both.
+_BLOCK = pa.schema(
+    [
+        ("block", pa.int64()),
+        ("doc_id", pa.int64()),
+        ("trained", pa.bool_()),
+        ("text", pa.string()),
+        ("bucket", pa.int32()),
+        ("grams", pa.binary()),
+        ("numbers", pa.binary()),
+        ("word", pa.int64()),
+        ("check", pa.int64()),
+        ("n", pa.int64()),
+    ]
+)
+_BLOCK_DDL = "block bigint, doc_id bigint, trained boolean, text string, bucket int, grams binary, numbers binary, word bigint, check bigint, n bigint"
 
 _SECOND_HASH = stream(8, 256)
 
@@ -81,65 +98,121 @@ def _word_keys(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return segment_hashes(data, edges[0::2], edges[1::2]).view(np.int64), (second >> np.uint64(1)).view(np.int64)
 
 
-def _in_blocks(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
-    """block, doc_id, trained, text: successive documents share a block until it is full."""
+def _packed(values: np.ndarray) -> bytes:
+    """The bytes of all values by their place in a value, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, before = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-            start = before + np.cumsum(size) - size
-            before += int(size.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(first + start // BLOCK_BYTES), *batch.columns], names=["block", *batch.schema.names])
 
-    fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(fold != held_out, F.lit(True)).alias("trained"), "text")
-    return rows.mapInArrow(run, "block bigint, doc_id bigint, trained boolean, text string")
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _by_bucket(grams: np.ndarray, depth: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order of sorted grams by bucket, where each bucket starts and ends); contexts alike in their nearest bytes stay together."""
+    bucket = (mix((grams >> 8 * max(depth - 3, 1)).view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
 
+def _bucket_columns(grams: np.ndarray, numbers: np.ndarray, depth: int, buckets: int) -> dict[str, list]:
+    order, edges = _by_bucket(grams, depth, buckets)
+    grams, numbers = grams[order], numbers[order]
+    full = np.flatnonzero(np.diff(edges))
+    parts = [slice(edges[b], edges[b + 1]) for b in full]
+    return {"bucket": full.tolist(), "grams": [_packed(np.diff(grams[p], prepend=0)) for p in parts], "numbers": [_packed(numbers[p]) for p in parts]}
 
-def _added(keys: np.ndarray, checks: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _added(keys: np.ndarray, *rest: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys, what else belongs to each, and the sum of the last array."""
     keys, at, index = np.unique(keys, return_index=True, return_inverse=True)
-    return keys, checks[at], np.bincount(index, weights=n, minlength=len(keys)).astype(np.int64)
+    return keys, *(r[at] for r in rest[:-1]), np.bincount(index, weights=rest[-1], minlength=len(keys)).astype(np.int64)
 
 
-def block_entries(texts: DataFrame, depth: int) -> DataFrame:
-    """The distinct grams and words of each block: block, key, check, and n, how often they occur in training documents.
+def in_blocks(docs: DataFrame, folds: int, held_out: int, depth: int, buckets: int) -> DataFrame:
+    """The texts in blocks, each with its distinct grams and words and their occurrences in training documents."""
 
-    ``check`` is ``GRAM`` or a word's second hash; the end of a text, counted as a word, has 0 in both.
-    """
+    def rows(block: int, length: int, **columns) -> pa.RecordBatch:
+        columns["block"] = np.full(length, block)
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in _BLOCK], schema=_BLOCK)
+
+    def entries(block: int, grams: list, words: list) -> Iterator[pa.RecordBatch]:
+        by_bucket = _bucket_columns(*_added(*map(np.concatenate, zip(*grams))), depth, buckets)
+        yield rows(block, len(by_bucket["bucket"]), **by_bucket)
+        word, check, n = _added(*map(np.concatenate, zip(*words)))
+        yield rows(block, len(word), word=word, check=check, n=n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, grams, words = None, [], []
+        block, size, grams, words = TaskContext.get().partitionId() << 32, 0, [], []
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            trained = batch.column("trained").to_numpy(zero_copy_only=False).astype(np.int64)
+            for lo, hi in text_slices(texts, SLICE_CHARS):
+                data, lengths, n_words = _joined(texts[lo:hi], depth)
+                codes = _grams(data, lengths, depth) << 1 | np.repeat(trained[lo:hi], lengths)
+                codes.sort()
+                first = np.flatnonzero(np.diff(codes >> 1, prepend=-1))
+                grams.append((codes[first] >> 1, np.add.reduceat(codes & 1, first)))
+                words.append(_added(*_word_keys(data), np.repeat(trained[lo:hi], n_words)))
+                words.append((np.zeros(1, np.int64), np.zeros(1, np.int64), trained[lo:hi].sum(keepdims=True)))
+                yield rows(block, hi - lo, **{c: batch.column(c).slice(lo, hi - lo) for c in ("doc_id", "trained", "text")})
+                size += len(data)
+                if size >= BLOCK_BYTES:
+                    yield from entries(block, grams, words)
+                    block, size, grams, words = block + 1, 0, [], []
+        if grams:
+            yield from entries(block, grams, words)
 
-        def entries() -> Iterator[pa.RecordBatch]:
-            for parts in (grams, words):
-                columns = _added(*map(np.concatenate, zip(*parts)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), current)), *map(pa.array, columns)], names=["block", "key", "check", "n"])
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(fold != held_out, F.lit(True)).alias("trained"), "text")
+    return docs.mapInArrow(run, _BLOCK_DDL)
 
+
+def gram_counts(blocks: DataFrame, buckets: int) -> DataFrame:
+    """gram and n, its occurrences in all training documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for grams, numbers in zip(batch.column("grams"), batch.column("numbers")):
+                held.append((np.cumsum(_unpacked(grams.as_buffer(), np.int64)), _unpacked(numbers.as_buffer(), np.int64)))
+                size += len(held[-1][0])
+                if size > 2 * len(held[0][0]) + SLICE_CHARS:
+                    held = [_added(*map(np.concatenate, zip(*held)))]
+                    size = len(held[0][0])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in _added(*map(np.concatenate, zip(*held)))], names=["gram", "n"])
+
+    packed = blocks.where("bucket IS NOT NULL").select("bucket", "grams", "numbers")
+    return packed.repartition(buckets, "bucket").mapInArrow(run, "gram bigint, n bigint")
+
+
+def block_values(blocks: DataFrame, values: DataFrame, buckets: int) -> DataFrame:
+    """block, bucket and the packed values of the block's grams there, in their order; ``values`` has bucket, grams, numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, known = None, [], None
         for batch in batches:
-            block = batch.column("block").to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
-            for start, end in zip(edges, edges[1:]):
-                if start == end:
+            found = []
+            for block, bucket, grams, numbers in zip(*(batch.column(c) for c in ("block", "bucket", "grams", "numbers"))):
+                keys = np.cumsum(_unpacked(grams.as_buffer(), np.int64))
+                if not block.is_valid:  # a bucket's values come before its blocks
+                    if bucket.as_py() != current:
+                        current, parts = bucket.as_py(), []
+                    parts.append((keys, _unpacked(numbers.as_buffer(), np.float32)))
+                    known = None
                     continue
-                if current is not None and block[start] != current:
-                    yield from entries()
-                    grams, words = [], []
-                current = block[start]
-                own = batch.column("text").slice(start, end - start).to_pylist()
-                trained = batch.column("trained").slice(start, end - start).to_numpy(zero_copy_only=False).astype(np.int64)
-                for lo, hi in text_slices(own, SLICE_CHARS):
-                    data, lengths, n_words = _joined(own[lo:hi], depth)
-                    codes = _grams(data, lengths, depth) << 1 | np.repeat(trained[lo:hi], lengths)
-                    codes.sort()
-                    first = np.flatnonzero(np.diff(codes >> 1, prepend=-1))
-                    grams.append((codes[first] >> 1, np.full(len(first), GRAM), np.add.reduceat(codes & 1, first)))
-                    words.append(_added(*_word_keys(data), np.repeat(trained[lo:hi], n_words)))
-                    words.append((np.zeros(1, np.int64), np.zeros(1, np.int64), trained[lo:hi].sum(keepdims=True)))
-        if current is not None:
-            yield from entries()
-
-    return texts.mapInArrow(run, "block bigint, key bigint, check bigint, n bigint")
+                if known is None:
+                    all_keys, all_values = map(np.concatenate, zip(*parts))
+                    order = np.argsort(all_keys)
+                    known = all_keys[order], all_values[order]
+                found.append((block.as_py(), current, _packed(known[1][np.searchsorted(known[0], keys)])))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.binary()))], names=["block", "bucket", "packed"])
+
+    wanted = blocks.where("bucket IS NOT NULL").select("block", "bucket", "grams", F.lit(None).cast("binary").alias("numbers"))
+    both = wanted.union(values.select(F.lit(None).cast("bigint"), "bucket", "grams", "numbers"))
+    both = both.repartition(buckets, "bucket").sortWithinPartitions("bucket", F.col("block").asc_nulls_first())
+    return both.mapInArrow(run, "block bigint, bucket int, packed binary")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -250,7 +323,7 @@ def _branches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[n
     for batch in batches:
         if not batch.num_rows:
             continue
-        held.append(np.array([batch.column("key").to_numpy(), batch.column("n").to_numpy()]))
+        held.append(np.array([batch.column("gram").to_numpy(), batch.column("n").to_numpy()]))
         if sum(h.shape[1] for h in held) > BRANCH_GRAMS:
             rows = np.concatenate(held, axis=1)
             cut = int(np.searchsorted(rows[0], rows[0, -1] >> shift << shift))
@@ -261,10 +334,10 @@ def _branches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[n
         yield tuple(np.concatenate(held, axis=1))
 
 
-def gram_values(grams: DataFrame, depth: int) -> DataFrame:
-    """key and value, the log10 probability of its byte, of all grams (key, n)."""
-    branch = F.shiftright("key", 8 * (depth - TRUNK + 1))
-    grams = grams.select("key", "n").repartition(branch).sortWithinPartitions("key")
+def gram_values(grams: DataFrame, depth: int, buckets: int) -> DataFrame:
+    """log10 probability of the byte of each gram (gram, n), packed by bucket: bucket, grams, numbers."""
+    branch = F.shiftright("gram", 8 * (depth - TRUNK + 1))
+    grams = grams.repartition(branch).sortWithinPartitions("gram")
 
     def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, n in _branches(batches, depth):
@@ -278,9 +351,10 @@ def gram_values(grams: DataFrame, depth: int) -> DataFrame:
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, n in _branches(batches, depth):
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(log_probabilities(keys, n, depth, above.value))], names=["key", "value"])
+            columns = _bucket_columns(keys, log_probabilities(keys, n, depth, above.value).astype(np.float32), depth, buckets)
+            yield pa.RecordBatch.from_arrays([pa.array(c, _BLOCK.field(name).type) for name, c in columns.items()], names=list(columns))
 
-    return grams.mapInArrow(values, "key bigint, value double")
+    return grams.mapInArrow(values, "bucket int, grams binary, numbers binary")
 
 
 def text_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, depth: int = 5) -> DataFrame:
@@ -294,42 +368,42 @@ def text_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, depth: int =
     Without training documents every decision is even; an empty table gives
     an empty result.  ``depth`` is 2 to 6 bytes.
     """
-    texts = stored(_in_blocks(docs, folds, held_out), "text-blocks")
-    entries = stored(block_entries(texts, depth), "block-entries")
-    counts = stored(entries.groupBy("key", "check").agg(F.sum("n").alias("n")), "corpus-counts")
-    is_gram = F.col("check") == GRAM
-    totals = counts.where(~is_gram).agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = stored(in_blocks(docs, folds, held_out, depth, buckets), "text-blocks")
+    grams = stored(gram_counts(blocks, buckets), "gram-counts")
+    words = blocks.where("word IS NOT NULL")
+    counts = stored(words.groupBy("word", "check").agg(F.sum("n").alias("count")), "word-counts")
+    totals = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
     tokens, distinct = int(totals[0] or 0), int(totals[1])
 
-    words = counts.where(~is_gram).select("key", "check", F.col("n").cast("double").alias("value"))
-    grams = gram_values(counts.where(is_gram), depth).select("key", F.lit(GRAM).cast("bigint").alias("check"), "value")
-    known = entries.select("block", "key", "check").join(grams.union(words), ["key", "check"])
-    known = known.select("block", "key", is_gram.alias("is_gram"), "value")
+    known = words.select("block", "word", "check").join(counts, ["word", "check"]).select("block", "word", "count")
+    known = known.unionByName(block_values(blocks, gram_values(grams, depth, buckets), buckets), allowMissingColumns=True)
 
     def score(block: pa.Table, values: pa.Table) -> pa.Table:
-        def table(kind: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-            own = values.filter(kind)
-            keys = own["key"].to_numpy()
-            order = np.argsort(keys)
-            return keys[order], own["value"].to_numpy()[order]
-
-        gram_keys, log_p = table(values["is_gram"])
-        word_keys, count = table(pc.invert(values["is_gram"]))
+        of_words = values.filter(pc.is_valid(values["word"])).sort_by("word")
+        word_keys, count = of_words["word"].to_numpy(), of_words["count"].to_numpy()
         ends = count[np.searchsorted(word_keys, 0)]
         own = block["text"].to_pylist()
-        out = []
+        words, slices = [], []
         for lo, hi in text_slices(own, SLICE_CHARS):
             data, lengths, n_words = _joined(own[lo:hi], depth)
             codes, index = np.unique(_grams(data, lengths, depth), return_inverse=True)
-            each = log_p[np.searchsorted(gram_keys, codes)][index]
+            slices.append((codes, index.astype(np.int32), np.cumsum(lengths) - lengths))
             seen = count[np.searchsorted(word_keys, _word_keys(data)[0])]
             seen = np.insert(seen, np.cumsum(n_words), ends)  # every text's end follows its words
             first = np.cumsum(n_words + 1) - n_words - 1
             base = np.add.reduceat(np.log10((seen + 1) / (tokens + distinct + 1)), first)
-            out.append((n_words + 1, np.add.reduceat((seen > 0).astype(np.int64), first), base, np.add.reduceat(each, np.cumsum(lengths) - lengths)))
-        n_tokens, n_known, base, scores = map(np.concatenate, zip(*out))
-        columns = [block["doc_id"], pc.invert(block["trained"]), n_tokens, n_known, np.full(len(own), tokens), base, scores]
+            words.append((n_words + 1, np.add.reduceat((seen > 0).astype(np.int64), first), base))
+        all_grams = np.unique(np.concatenate([codes for codes, _, _ in slices]))
+        log_p = np.empty(len(all_grams))
+        packed = values.filter(pc.is_valid(values["bucket"])).sort_by("bucket")["packed"]
+        log_p[_by_bucket(all_grams, depth, buckets)[0]] = np.concatenate([_unpacked(p.as_buffer(), np.float32) for p in packed])
+        scores = [np.add.reduceat(log_p[np.searchsorted(all_grams, codes)][index], first) for codes, index, first in slices]
+        n_tokens, n_known, base = map(np.concatenate, zip(*words))
+        columns = [block["doc_id"], pc.invert(block["trained"]), n_tokens, n_known, np.full(len(own), tokens), base, np.concatenate(scores)]
         return pa.table(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     ddl = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, ddl)
+    texts = blocks.where("trained IS NOT NULL").select("block", "doc_id", "trained", "text")
+    known = known.withColumnRenamed("block", "used_in")
+    return texts.groupBy("block").cogroup(known.groupBy("used_in")).applyInArrow(score, ddl)
