@@ -63,11 +63,11 @@ _BLOCK = pa.schema(
         ("grams", pa.binary()),
         ("numbers", pa.binary()),
         ("word", pa.int64()),
-        ("check", pa.int64()),
+        ("check", pa.int32()),
         ("n", pa.int64()),
     ]
 )
-_BLOCK_DDL = "block bigint, doc_id bigint, trained boolean, text string, bucket int, grams binary, numbers binary, word bigint, check bigint, n bigint"
+_BLOCK_DDL = "block bigint, doc_id bigint, trained boolean, text string, bucket int, grams binary, numbers binary, word bigint, check int, n bigint"
 
 _SECOND_HASH = stream(8, 256)
 
@@ -91,11 +91,11 @@ def _grams(data: np.ndarray, lengths: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _word_keys(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent hashes of every word, the second one not negative."""
+    """Two independent hashes of every word, of 64 and 16 bits: enough to tell a billion words apart."""
     inside = np.concatenate([[False], (data != 32) & (data != END[0]), [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     second = segment_hashes(_SECOND_HASH[data], edges[0::2], edges[1::2])
-    return segment_hashes(data, edges[0::2], edges[1::2]).view(np.int64), (second >> np.uint64(1)).view(np.int64)
+    return segment_hashes(data, edges[0::2], edges[1::2]).view(np.int64), (second >> np.uint64(48)).astype(np.int32)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -153,7 +153,7 @@ def in_blocks(docs: DataFrame, folds: int, held_out: int, depth: int, buckets: i
                 first = np.flatnonzero(np.diff(codes >> 1, prepend=-1))
                 grams.append((codes[first] >> 1, np.add.reduceat(codes & 1, first)))
                 words.append(_added(*_word_keys(data), np.repeat(trained[lo:hi], n_words)))
-                words.append((np.zeros(1, np.int64), np.zeros(1, np.int64), trained[lo:hi].sum(keepdims=True)))
+                words.append((np.zeros(1, np.int64), np.zeros(1, np.int32), trained[lo:hi].sum(keepdims=True)))
                 yield rows(block, hi - lo, **{c: batch.column(c).slice(lo, hi - lo) for c in ("doc_id", "trained", "text")})
                 size += len(data)
                 if size >= BLOCK_BYTES:
