@@ -1,25 +1,5 @@
 """Intermediate tables written to the cluster's shared folder."""
 
-from __future__ import annotations
+from cadenza.session import shared_folder, stored
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from cadenza.session import checkpoint_root
-
-
-def shared_folder(df: DataFrame, name: str) -> str:
-    """A new folder name under the folder that ``spark.checkpoint.dir`` names."""
-    return f"{checkpoint_root(df.sparkSession)}/cadenza-llm/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back.
-
-    Cuts lineage: later jobs read the files, so neither the loss of an
-    executor nor a second use of the result repeats the work behind it.
-    """
-    path = shared_folder(df, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["shared_folder", "stored"]

@@ -98,6 +98,16 @@ def test_connected_components_on_a_long_chain(spark):
     assert got == {n: "n00" for n in names}
 
 
+def test_connected_components_keep_a_small_plan_on_long_chains(spark):
+    # The size estimate of the result's plan must not grow with the rounds: its digits once doubled in each.
+    ids = spark.range(1000)
+    groups = connected_components(ids.select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")))
+    assert groups.where("component = 0").count() == groups.count() == 1001
+    groups.createOrReplaceTempView("chain_groups")
+    plan = spark.sql("EXPLAIN COST SELECT * FROM chain_groups").first()[0]
+    assert "sizeInBytes" in plan and "EiB" not in plan
+
+
 def test_a_run_stopped_before_its_marker_leaves_no_trace(spark, scratch):
     from cadenza.operators.upsert_log import UpsertLog
 
