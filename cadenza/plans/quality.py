@@ -249,20 +249,25 @@ def invoice_consistency_check(fact: DataFrame) -> DataFrame:
 
     The fact is first reduced to its distinct (InvoiceId, CustomerKey,
     DateKey, BillingLocationKey) combinations with their line counts, which
-    map-side aggregation brings close to one row per invoice; the distinct
-    counts then run over those rows instead of every line.
+    map-side aggregation brings close to one row per invoice.  Only invoices
+    with several combinations can disagree.  Their values are counted in
+    sorted rows, which takes less memory than distinct counts: these would
+    hold every row once per counted column.
     """
+    keys = ["CustomerKey", "DateKey", "BillingLocationKey"]
+    combos = fact.groupBy("InvoiceId", *keys).agg(F.count(F.lit(1)).alias("n"))
+    several = combos.withColumn("combos", F.count(F.lit(1)).over(Window.partitionBy("InvoiceId"))).where("combos > 1")
 
     def values(c: str) -> Column:
-        return (F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).cast("bigint")
+        """1 in one row of each value of ``c`` in the invoice, 0 in the others."""
+        return (F.row_number().over(Window.partitionBy("InvoiceId", c).orderBy("n")) == 1).cast("bigint")
 
-    keys = ["CustomerKey", "DateKey", "BillingLocationKey"]
-    combos = fact.groupBy("InvoiceId", *keys).agg(F.count(F.lit(1)).alias("n"))
-    per_invoice = combos.groupBy("InvoiceId").agg(
+    firsts = several.select("InvoiceId", "n", *(values(c).alias(c) for c in keys))
+    per_invoice = firsts.groupBy("InvoiceId").agg(
         F.sum("n").cast("bigint").alias("lines"),
-        values("CustomerKey").alias("customer_keys"),
-        values("DateKey").alias("date_keys"),
-        values("BillingLocationKey").alias("billing_keys"),
+        F.sum("CustomerKey").alias("customer_keys"),
+        F.sum("DateKey").alias("date_keys"),
+        F.sum("BillingLocationKey").alias("billing_keys"),
     )
     return per_invoice.where(
         (F.col("customer_keys") > 1) | (F.col("date_keys") > 1) | (F.col("billing_keys") > 1)

@@ -83,3 +83,7 @@ def test_a_dimension_that_has_grown_is_no_longer_broadcast(spark, sf0001, scratc
     grown = Star(spark, scratch)
     assert not aggregate.fits_in_broadcast(grown.track)
     assert {tuple(r) for r in jobs.sales_by_genre(spark, scratch).collect()} == before
+
+
+def test_invoices_are_checked_without_a_row_per_counted_column(spark, sf001):
+    assert "Expand" not in plan_of(jobs.invoice_consistency_check(spark, sf001))
