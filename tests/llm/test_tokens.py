@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -53,3 +56,26 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert token_counts.token_counts(none, token_counts.read_tokenizer()).count() == 0
     assert merge_replay.encoding_digests(none, merge_replay.read_ranks()).count() == 0
+
+
+def test_decoding_holds_few_ids_as_python_numbers():
+    ids = pa.array([*(np.full(20_000, 300 + i, np.int32) for i in range(50)), None], pa.list_(pa.int32()))
+    tokens = {300 + i: bytes([65 + i]) for i in range(50)}
+    tracemalloc.start()
+    texts = merge_replay.decoded_texts(ids, tokens)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts == [*(chr(65 + i) * 20_000 for i in range(50)), ""]
+    assert peak < 8_000_000  # the million ids together would take over 30 MB
+
+
+def test_remembered_pieces_are_bounded_within_one_call(monkeypatch):
+    monkeypatch.setattr(merge_replay, "BLOCK_CHARS", 1000)
+    monkeypatch.setattr(merge_replay, "REMEMBERED", 500)
+    replay = merge_replay.Replay({bytes([b]): b for b in range(256)})
+    texts = [" ".join(f"w{chr(97 + i % 26)}{chr(97 + j)}{chr(97 + i // 26)}" for j in range(26)) for i in range(200)]
+    most = 0
+    for text, pieces in zip(texts, replay.encode_texts(texts), strict=True):
+        assert [i for piece in pieces for i in piece] == list(text.encode())
+        most = max(most, len(replay.known))
+    assert most < 1000  # the texts have over 5,000 different pieces
